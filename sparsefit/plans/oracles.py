@@ -1,0 +1,3 @@
+"""DuckDB SQL that states what some jobs return, over the raw tables registered as views."""
+
+ORACLES: dict[str, str] = {}
