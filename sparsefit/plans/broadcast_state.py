@@ -1,0 +1,318 @@
+"""Training with the state (α and r) shipped to the blocks as a broadcast variable.
+
+Used when the state passes a size check: every fit's n + d values must fit
+in ``limit`` doubles in total.  The matrix stays distributed and placed by
+block; each round is one grouped-map stage over the cached cells (no input
+shuffle) followed by a partial-then-final sum of the block changes.  Only
+the per-row and per-feature sums of the changes, bounded by the same check,
+come back to the driver, where the state vectors are updated.  Rows and
+features are renumbered densely per fit for the vectors; results are
+returned with the original ids.
+"""
+
+from __future__ import annotations
+
+import sys
+import time
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pyspark import cloudpickle
+
+from sparsefit import session
+from sparsefit.operators.kernel import run_block
+from sparsefit.operators.rowid import ordered_row_number
+
+DELTA_SCHEMA = "fit_id bigint, kind string, id bigint, delta double"
+
+
+def dense_index(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``fit_id, key, name``: dense 0-based positions of ``key`` within each fit."""
+    ranked = ordered_row_number(df.select("fit_id", key).distinct(), ["fit_id", key], "_rank")
+    starts = ranked.groupBy("fit_id").agg(F.min("_rank").alias("_start"))
+    return ranked.join(F.broadcast(starts), "fit_id").select("fit_id", key, (F.col("_rank") - F.col("_start")).alias(name))
+
+
+def _block_solver(bc):
+    """Grouped-map function: one block's steps with α, r and the draws from the broadcast."""
+
+    def solve(key, cells):
+        fit_id, block_id = int(key[0].as_py()), int(key[1].as_py())
+        st = bc.value
+        seq = st["draws"].get((fit_id, block_id))
+        if seq is None or cells.num_rows == 0:
+            return pa.table({"fit_id": pa.array([], pa.int64()), "kind": pa.array([], pa.string()),
+                             "id": pa.array([], pa.int64()), "delta": pa.array([], pa.float64())})
+        lam, eta, sigma, n = st["params"][fit_id]
+        r, a = st["r"][fit_id], st["a"][fit_id]
+        steps, feats = seq
+        rows = np.unique(cells.column("row_id").to_numpy())
+        side = pa.table({
+            "id": pa.array(np.concatenate([rows, feats]).astype(np.int64)),
+            "value": pa.array(np.concatenate([r[rows], a[feats]]).astype(np.float64)),
+            "step": pa.array(np.concatenate([np.full(rows.size, -1), steps]).astype(np.int64),
+                             mask=np.concatenate([np.ones(rows.size, bool), np.zeros(steps.size, bool)])),
+        })
+        f, da, rr, dr = run_block(cells, side, lam, eta, sigma, n)
+        k = f.size + rr.size
+        return pa.table({"fit_id": pa.array(np.full(k, fit_id, np.int64)),
+                         "kind": pa.array(["coef"] * f.size + ["residual"] * rr.size, pa.string()),
+                         "id": pa.array(np.concatenate([f, rr]).astype(np.int64)),
+                         "delta": pa.array(np.concatenate([da, dr]))})
+    return solve
+
+
+def _products(bc):
+    """Per-partition partial ``x_j · r`` for the duality gap, with r from the broadcast."""
+
+    def run(batches):
+        st = bc.value
+        acc = {}
+        for b in batches:
+            fit = b.column("fit_id").to_numpy()
+            for fid in np.unique(fit):
+                sel = fit == fid
+                fi = b.column("feature_id").to_numpy()[sel]
+                ri = b.column("row_id").to_numpy()[sel]
+                v = b.column("value").to_numpy()[sel]
+                w = v * st["r"][int(fid)][ri]
+                m = st["m"][int(fid)]
+                acc[int(fid)] = acc.get(int(fid), np.zeros(m)) + np.bincount(fi, weights=w, minlength=m)
+        for fid, vec in acc.items():
+            nz = np.nonzero(vec)[0]
+            yield pa.record_batch({"fit_id": pa.array(np.full(nz.size, fid, np.int64)),
+                                   "feature_id": pa.array(nz.astype(np.int64)),
+                                   "p": pa.array(vec[nz])})
+    return run
+
+
+def _to_arrow(df: DataFrame) -> pa.Table:
+    return df.toArrow()
+
+
+def train_broadcast(spark: SparkSession, entries: DataFrame, labels: DataFrame, settings: list, n_rows: dict,
+                    blocks: DataFrame, sizes: DataFrame, sdf: DataFrame, parts: int, test_entries, test_labels,
+                    init_coefficients, gap_bound, state_dir, stop_after, gap_every, run_dir, result_cls,
+                    sample_features, trace_schema):
+    """Broadcast-state version of :func:`sparsefit.plans.trainer.train` (same arguments and result)."""
+    rows_ix = dense_index(labels, "row_id", "ri").checkpoint(eager=True)
+    feats_ix = dense_index(entries, "feature_id", "fi").checkpoint(eager=True)
+    cells = (entries.join(rows_ix, ["fit_id", "row_id"]).join(feats_ix, ["fit_id", "feature_id"])
+                    .join(blocks.select("fit_id", "feature_id", "block_id"), ["fit_id", "feature_id"])
+                    .select("fit_id", "block_id", F.col("fi").alias("feature_id"), F.col("ri").alias("row_id"), "value")
+                    .repartition(parts, "fit_id", "block_id").checkpoint(eager=True).persist())
+    ids = [s.fit_id for s in settings]
+    lab_tab = _to_arrow(labels.join(rows_ix, ["fit_id", "row_id"]).select("fit_id", "ri", "row_id", "label"))
+    feat_tab = _to_arrow(feats_ix)
+    b, row_ids, feat_ids, m = {}, {}, {}, {}
+    lt = lab_tab.to_pandas()
+    ft = feat_tab.to_pandas()
+    for fid in ids:
+        part = lt[lt.fit_id == fid].sort_values("ri")
+        b[fid] = part.label.to_numpy(np.float64)
+        row_ids[fid] = part.row_id.to_numpy(np.int64)
+        fpart = ft[ft.fit_id == fid].sort_values("fi")
+        feat_ids[fid] = fpart.feature_id.to_numpy(np.int64)
+        m[fid] = len(fpart)
+    a = {fid: np.zeros(m[fid]) for fid in ids}
+    extra = {fid: pd.DataFrame({"feature_id": [], "coef": []}) for fid in ids}
+    start_round = 0
+    last = session.read_text_file(spark, run_dir + "/_last_round") if state_dir else None
+    if last is not None:
+        start_round = int(last)
+        st = spark.read.schema("fit_id bigint, id bigint, value double, kind string").parquet(
+            f"{run_dir}/round={start_round}").toPandas()
+        r = {}
+        for fid in ids:
+            c = st[(st.fit_id == fid) & (st.kind == "coef")]
+            pos = pd.Series(np.arange(m[fid]), index=feat_ids[fid])
+            inside = c.id.isin(pos.index)
+            a[fid][pos[c.id[inside]].to_numpy()] = c.value[inside].to_numpy()
+            extra[fid] = pd.DataFrame({"feature_id": c.id[~inside].to_numpy(), "coef": c.value[~inside].to_numpy()})
+            rr = st[(st.fit_id == fid) & (st.kind == "residual")]
+            rpos = pd.Series(np.arange(len(row_ids[fid])), index=row_ids[fid])
+            r[fid] = np.zeros(len(row_ids[fid]))
+            r[fid][rpos[rr.id].to_numpy()] = rr.value.to_numpy()
+    else:
+        if init_coefficients is not None:
+            init = init_coefficients.filter(F.col("coef") != 0.0).toPandas()
+            for fid in ids:
+                c = init[init.fit_id == fid]
+                pos = pd.Series(np.arange(m[fid]), index=feat_ids[fid])
+                inside = c.feature_id.isin(pos.index)
+                a[fid][pos[c.feature_id[inside]].to_numpy()] = c.coef[inside].to_numpy()
+                extra[fid] = pd.DataFrame({"feature_id": c.feature_id[~inside].to_numpy(),
+                                           "coef": c.coef[~inside].to_numpy()})
+        r = {fid: b[fid].copy() for fid in ids}
+        if init_coefficients is not None:
+            # r = b − Aα₀ over the stored cells, computed by Spark with α₀ broadcast.
+            bc0 = spark.sparkContext.broadcast({"a": a})
+            dots = cells.mapInArrow(_row_dots(bc0), "fit_id bigint, row_id bigint, d double") \
+                        .groupBy("fit_id", "row_id").agg(F.sum("d").alias("d")).toPandas()
+            bc0.unpersist()
+            for fid in ids:
+                dd = dots[dots.fit_id == fid]
+                np.subtract.at(r[fid], dd.row_id.to_numpy(np.int64), dd.d.to_numpy())
+
+    draws_path = f"{run_dir}/draws-from-{start_round}"
+    (sample_features(blocks, sdf, None, ["fit_id"], sizes=sizes).filter(F.col("round") > start_round)
+        .join(feats_ix, ["fit_id", "feature_id"])
+        .select("fit_id", "round", "block_id", "step", F.col("fi").alias("feature_id"))
+        .repartitionByRange(parts, "round", "fit_id", "block_id")
+        .sortWithinPartitions("round", "fit_id", "block_id", "step")
+        .write.mode("overwrite").parquet(draws_path))
+    draws = spark.read.schema("fit_id bigint, round int, block_id int, step bigint, feature_id bigint").parquet(draws_path)
+
+    if test_labels is not None:
+        test_labels = test_labels.select("fit_id", "row_id", "label").checkpoint(eager=True)
+        test_entries = test_entries.select("fit_id", "row_id", "feature_id", "value").checkpoint(eager=True)
+
+    params = {s.fit_id: (float(s.lam), float(s.eta), float(s.num_blocks), float(n_rows[s.fit_id])) for s in settings}
+    by_id = {s.fit_id: s for s in settings}
+    max_rounds = max(s.rounds for s in settings)
+    elapsed = {fid: 0.0 for fid in ids}
+    done = {s.fit_id: min(start_round, s.rounds) for s in settings}
+    stopped, trace_rows = set(), []
+    completed, this_call = True, 0
+    own = []
+
+    def coef_frame(fids):
+        parts_ = []
+        for fid in fids:
+            nz = np.nonzero(a[fid])[0]
+            parts_.append(pd.DataFrame({"fit_id": fid, "feature_id": feat_ids[fid][nz], "coef": a[fid][nz]}))
+            if len(extra[fid]):
+                parts_.append(extra[fid].assign(fit_id=fid))
+        pdf = pd.concat(parts_) if parts_ else pd.DataFrame({"fit_id": [], "feature_id": [], "coef": []})
+        pdf = pdf.astype({"fit_id": "int64", "feature_id": "int64", "coef": "float64"})
+        return spark.createDataFrame(pdf[["fit_id", "feature_id", "coef"]], "fit_id bigint, feature_id bigint, coef double")
+
+    def save_state(path):
+        coefs = coef_frame(ids).select("fit_id", F.col("feature_id").alias("id"), F.col("coef").alias("value"),
+                                       F.lit("coef").alias("kind"))
+        rp = pd.concat([pd.DataFrame({"fit_id": fid, "id": row_ids[fid], "value": r[fid]}) for fid in ids])
+        rp = rp.astype({"fit_id": "int64", "id": "int64", "value": "float64"})
+        res = spark.createDataFrame(rp, "fit_id bigint, id bigint, value double").withColumn("kind", F.lit("residual"))
+        coefs.unionByName(res).write.mode("overwrite").partitionBy("kind").parquet(path)
+
+    for t in range(start_round + 1, max_rounds + 1):
+        active = [s for s in settings if s.rounds >= t and s.fit_id not in stopped]
+        if not active:
+            break
+        if stop_after is not None and this_call >= stop_after:
+            completed = False
+            break
+        tic = time.perf_counter()
+        act = [s.fit_id for s in active]
+        dt = draws.filter((F.col("round") == t) & F.col("fit_id").isin(act)).select(
+            "fit_id", "block_id", "step", "feature_id")
+        dpd = _to_arrow(dt).to_pandas().sort_values(["fit_id", "block_id", "step"])
+        seqs = {(int(k[0]), int(k[1])): (g.step.to_numpy(np.int64), g.feature_id.to_numpy(np.int64))
+                for k, g in dpd.groupby(["fit_id", "block_id"])}
+        bc = spark.sparkContext.broadcast({"draws": seqs, "params": params,
+                                           "r": {f: r[f] for f in act}, "a": {f: a[f] for f in act}})
+        drawn = dt.select("fit_id", "feature_id").distinct()
+        left = cells.join(F.broadcast(drawn), ["fit_id", "feature_id"], "left_semi")
+        deltas = (left.groupBy("fit_id", "block_id").applyInArrow(_block_solver(bc), DELTA_SCHEMA)
+                      .groupBy("fit_id", "kind", "id").agg(F.sum("delta").alias("delta")))
+        upd = _to_arrow(deltas).to_pandas()
+        bc.unpersist()
+        for fid in act:
+            u = upd[upd.fit_id == fid]
+            c = u[u.kind == "coef"]
+            np.add.at(a[fid], c.id.to_numpy(np.int64), c.delta.to_numpy())
+            rr = u[u.kind == "residual"]
+            np.add.at(r[fid], rr.id.to_numpy(np.int64), rr.delta.to_numpy())
+        if state_dir:
+            path = f"{run_dir}/round={t}"
+            save_state(path)
+            session.write_text_file(spark, run_dir + "/_last_round", str(t))
+            for old in own:
+                session.remove_own_path(spark, old)
+            own = [path]
+        this_call += 1
+        toc = time.perf_counter()
+        for fid in act:
+            elapsed[fid] += (toc - tic) * 1000.0
+            done[fid] = t
+
+        report = [s for s in active if s.eval_every > 0 and t % s.eval_every == 0]
+        checks = [s for s in active if gap_bound and s.fit_id in gap_bound
+                  and (t % max(1, gap_every) == 0 or t == s.rounds)]
+        if not (report or checks):
+            continue
+        obj = {}
+        for s in report + checks:
+            fid, n = s.fit_id, float(n_rows[s.fit_id])
+            ex = extra[fid].coef.to_numpy() if len(extra[fid]) else np.zeros(0)
+            l1 = float(np.abs(a[fid]).sum() + np.abs(ex).sum())
+            l2 = float((a[fid] ** 2).sum() + (ex ** 2).sum())
+            rr_ = float(r[fid] @ r[fid])
+            obj[fid] = (rr_ / (2 * n) + s.lam * (s.eta * l1 + (1 - s.eta) / 2 * l2), rr_)
+        rmse = {}
+        if report and test_labels is not None:
+            from sparsefit.operators import matrix
+            rep = [s.fit_id for s in report]
+            c = coef_frame(rep)
+            pred = matrix.predict(test_entries, test_labels.filter(F.col("fit_id").isin(rep)), c, "row_id", ["fit_id"])
+            rmse = {int(x["fit_id"]): x["rmse"] for x in matrix.rmse(pred, ["fit_id"]).collect()}
+        for s in report:
+            trace_rows.append((s.fit_id, t, elapsed[s.fit_id], obj[s.fit_id][0], rmse.get(s.fit_id)))
+        if checks:
+            cids = [s.fit_id for s in checks]
+            bcg = spark.sparkContext.broadcast({"r": {f: r[f] for f in cids}, "m": {f: m[f] for f in cids}})
+            prod = (cells.filter(F.col("fit_id").isin(cids)).mapInArrow(_products(bcg), "fit_id bigint, feature_id bigint, p double")
+                    .groupBy("fit_id", "feature_id").agg(F.sum("p").alias("p")).toPandas())
+            bcg.unpersist()
+            for s in checks:
+                fid, n = s.fit_id, float(n_rows[s.fit_id])
+                g = prod[prod.fit_id == fid].p.to_numpy() / n
+                primal, rr_ = obj[fid]
+                rb = float(r[fid] @ b[fid])
+                if s.eta < 1.0:
+                    ex_ = np.maximum(np.abs(g) - s.lam * s.eta, 0.0)
+                    dual = rb / n - rr_ / (2 * n) - float(ex_ @ ex_) / (2 * s.lam * (1 - s.eta))
+                else:
+                    gm = float(np.abs(g).max()) if g.size else 0.0
+                    scale = s.lam / gm if gm > s.lam else 1.0
+                    dual = scale * rb / n - scale * scale * rr_ / (2 * n)
+                if primal - dual <= gap_bound[fid]:
+                    stopped.add(fid)
+
+    final = f"{run_dir}/final-{int(time.time() * 1000)}"
+    save_state(final)
+    cells.unpersist()
+    session.remove_own_path(spark, draws_path)
+    st = spark.read.schema("fit_id bigint, id bigint, value double, kind string").parquet(final)
+    coefs = st.filter(F.col("kind") == "coef").select("fit_id", F.col("id").alias("feature_id"), F.col("value").alias("coef"))
+    resid = st.filter(F.col("kind") == "residual").select("fit_id", F.col("id").alias("row_id"),
+                                                           F.col("value").alias("residual"))
+    trace = spark.createDataFrame(trace_rows, trace_schema)
+    return result_cls(coefs, resid, trace, done, completed, run_dir)
+
+
+def _row_dots(bc):
+    """Per-partition partial ``A α`` by dense row, with α from the broadcast."""
+
+    def run(batches):
+        a = bc.value["a"]
+        for b in batches:
+            fit = b.column("fit_id").to_numpy()
+            fi = b.column("feature_id").to_numpy()
+            ri = b.column("row_id").to_numpy()
+            v = b.column("value").to_numpy()
+            d = np.empty(len(v))
+            for fid in np.unique(fit):
+                sel = fit == fid
+                d[sel] = v[sel] * a[int(fid)][fi[sel]]
+            yield pa.record_batch({"fit_id": pa.array(fit.astype(np.int64)), "row_id": pa.array(ri.astype(np.int64)),
+                                   "d": pa.array(d)})
+    return run
+
+
+# Ship the task functions by value, so executors need only NumPy and PyArrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

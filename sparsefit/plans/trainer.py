@@ -17,7 +17,9 @@ folder, which also makes a stopped run resumable.
 from __future__ import annotations
 
 import math
+import os
 import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,12 +28,17 @@ from pyspark.sql import functions as F
 
 from sparsefit import session
 from sparsefit.operators import matrix
-from sparsefit.operators.solver import block_sizes, merge_updates, sample_features, solve_blocks
+from sparsefit.operators.kernel import UPDATE_SCHEMA, make_block_solver
+from sparsefit.operators.solver import BROADCAST_DRAWS_LIMIT, block_sizes, sample_features
 
 COEF_SCHEMA = "fit_id bigint, feature_id bigint, coef double"
 TRACE_SCHEMA = "fit_id bigint, round int, elapsed_ms double, objective double, test_rmse double"
 PERSIST = StorageLevel.MEMORY_AND_DISK
 
+# Largest total state (Σ over fits of rows + stored features, in doubles) that
+# is shipped to the blocks as a broadcast variable; larger states stay in tables.
+BROADCAST_STATE_LIMIT = 4_000_000
+
 
 def steps_per_block(local_fraction: float, num_features: int, num_blocks: int) -> int:
     """``H = max(1, ⌊local_fraction · d / K⌋)`` — uses the declared width d."""
@@ -90,16 +97,7 @@ def _validate(settings: list[FitSettings], n_rows: dict) -> None:
             raise ValueError(f"fit {s.fit_id} has no training rows")
 
 
-def _write_state(coefs: DataFrame, resid: DataFrame, path: str) -> None:
-    coefs.write.mode("overwrite").parquet(path + "/coefficients")
-    resid.write.mode("overwrite").parquet(path + "/residuals")
-
-
-def _read_state(spark: SparkSession, path: str, parts: int) -> tuple[DataFrame, DataFrame]:
-    coefs = spark.read.schema(COEF_SCHEMA).parquet(path + "/coefficients")
-    resid = (spark.read.schema("fit_id bigint, row_id bigint, residual double").parquet(path + "/residuals")
-                  .repartition(parts, "fit_id", "row_id"))
-    return coefs, resid
+STATE_SCHEMA = "fit_id bigint, id bigint, value double, kind string"
 
 
 def _materialize(*dfs: DataFrame) -> None:
@@ -110,10 +108,91 @@ def _materialize(*dfs: DataFrame) -> None:
     u.count()
 
 
+class _Views:
+    """Session-unique temporary view names for one training call."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.tag = uuid.uuid4().hex[:12]
+        self.names: list[str] = []
+
+    def name(self, base: str) -> str:
+        return f"_sf_{base}_{self.tag}"
+
+    def put(self, base: str, df: DataFrame) -> str:
+        n = self.name(base)
+        df.createOrReplaceTempView(n)
+        if n not in self.names:
+            self.names.append(n)
+        return n
+
+    def sql(self, text: str, **views) -> DataFrame:
+        return self.spark.sql(text.format(**{k: self.name(v) for k, v in views.items()}))
+
+    def drop(self) -> None:
+        for n in self.names:
+            self.spark.catalog.dropTempView(n)
+
+
+def _state_views(v: _Views, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Expose a saved state table as the ``coefs`` and ``resid`` views."""
+    v.put("state", state)
+    coefs = v.sql("SELECT fit_id, id AS feature_id, value AS coef FROM {s} WHERE kind = 'coef'", s="state")
+    resid = v.sql("SELECT fit_id, id AS row_id, value AS residual FROM {s} WHERE kind = 'residual'", s="state")
+    v.put("coefs", coefs)
+    v.put("resid", resid)
+    return coefs, resid
+
+
+def _read_state(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(path)
+
+
+# Inputs of the block kernel for one round: the cells of drawn features, and
+# the residuals of the rows they touch together with the draw sequence.
+_LEFT_SQL = """
+SELECT {hint} c.fit_id, c.block_id, c.feature_id, c.row_id, c.value
+FROM {cells} c LEFT SEMI JOIN (
+  SELECT DISTINCT fit_id, feature_id FROM {draws} WHERE round = {t}) d
+ON c.fit_id = d.fit_id AND c.feature_id = d.feature_id
+"""
+
+_SIDE_SQL = """
+WITH drawn AS (SELECT DISTINCT fit_id, feature_id FROM {draws} WHERE round = {t}),
+touched AS (
+  SELECT {hint} DISTINCT c.fit_id, c.block_id, c.row_id
+  FROM {cells} c LEFT SEMI JOIN drawn d
+  ON c.fit_id = d.fit_id AND c.feature_id = d.feature_id)
+SELECT t.fit_id, t.block_id, t.row_id AS id, r.residual AS value, CAST(NULL AS BIGINT) AS step
+FROM touched t JOIN {resid} r ON t.fit_id = r.fit_id AND t.row_id = r.row_id
+UNION ALL
+SELECT d.fit_id, d.block_id, d.feature_id AS id, coalesce(k.coef, 0.0) AS value, d.step
+FROM {draws} d LEFT JOIN {coefs} k ON d.fit_id = k.fit_id AND d.feature_id = k.feature_id
+WHERE d.round = {t}
+"""
+
+# Adds (never averages) all blocks' changes; coefficients that become 0 are dropped.
+_MERGE_SQL = """
+SELECT fit_id, feature_id AS id, coef AS value, 'coef' AS kind FROM (
+  SELECT coalesce(k.fit_id, u.fit_id) AS fit_id, coalesce(k.feature_id, u.id) AS feature_id,
+         coalesce(k.coef, 0.0) + coalesce(u.d, 0.0) AS coef
+  FROM {coefs} k FULL OUTER JOIN (
+    SELECT fit_id, id, sum(delta) AS d FROM {updates} WHERE kind = 'coef' GROUP BY fit_id, id) u
+  ON k.fit_id = u.fit_id AND k.feature_id = u.id)
+WHERE coef != 0.0
+UNION ALL
+SELECT r.fit_id, r.row_id AS id, r.residual + coalesce(u.d, 0.0) AS value, 'residual' AS kind
+FROM {resid} r LEFT JOIN (
+  SELECT fit_id, id, sum(delta) AS d FROM {updates} WHERE kind = 'residual' GROUP BY fit_id, id) u
+ON r.fit_id = u.fit_id AND r.row_id = u.id
+"""
+
+
 def train(spark: SparkSession, entries: DataFrame, labels: DataFrame, settings: list[FitSettings],
           test_entries: DataFrame | None = None, test_labels: DataFrame | None = None,
           init_coefficients: DataFrame | None = None, gap_bound: dict | None = None,
-          state_dir: str | None = None, stop_after: int | None = None) -> FitResult:
+          state_dir: str | None = None, stop_after: int | None = None, gap_every: int = 1,
+          mode: str = "auto") -> FitResult:
     """Train every fit in ``settings`` on its rows.
 
     ``entries``: ``fit_id, row_id, feature_id, value`` (stored cells);
@@ -123,12 +202,22 @@ def train(spark: SparkSession, entries: DataFrame, labels: DataFrame, settings:
     (``fit_id, feature_id, coef``) warm-starts with ``r = b − Aα₀``.
 
     ``gap_bound[fit_id]`` stops that lasso fit at the first round whose duality
-    gap is at most the bound.  ``state_dir`` saves α, r and the round number
-    after every round and resumes from the last saved round when the folder
-    already holds one; ``stop_after`` ends the run after that many rounds of
-    this call (a planned stop).
+    gap is at most the bound.  The state (α, r) is saved after every round
+    under ``state_dir`` (a fresh folder in the checkpoint folder when not
+    given), with the number of the last completed round; a call on a folder
+    that already holds a completed round resumes after it.  ``stop_after``
+    ends the call after that many rounds (a planned stop); ``gap_every`` is
+    how often (in rounds) the stopping gap is evaluated.
+
+    ``mode`` chooses where the state lives: ``"broadcast"`` ships α and r to
+    the blocks each round (fast, for states up to ``BROADCAST_STATE_LIMIT``
+    values in total), ``"table"`` keeps them as joined tables (any size), and
+    ``"auto"`` picks broadcast when the state passes the size check.
     """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The inputs are materialized once, so setup steps do not repeat their lineage.
+    entries = entries.select("fit_id", "row_id", "feature_id", "value").checkpoint(eager=True)
+    labels = labels.select("fit_id", "row_id", "label").checkpoint(eager=True)
     n_rows = {int(r["fit_id"]): int(r["n"]) for r in labels.groupBy("fit_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     _validate(settings, n_rows)
     by = ["fit_id"]
@@ -140,50 +229,96 @@ def train(spark: SparkSession, entries: DataFrame, labels: DataFrame, settings:
     with_k = ent.join(F.broadcast(sdf.select("fit_id", "num_blocks")), "fit_id")
     blocks = matrix.assign_blocks(with_k, F.col("num_blocks"), by).persist(PERSIST)
     sizes = block_sizes(blocks, by).persist(PERSIST)
+    stored = {int(r["fit_id"]): int(r["m"]) for r in sizes.groupBy("fit_id").agg(F.sum("m").alias("m")).collect()}
+    state_size = sum(n_rows[s.fit_id] + stored.get(s.fit_id, 0) for s in settings)
+    if mode == "broadcast" or (mode == "auto" and state_size <= BROADCAST_STATE_LIMIT):
+        from sparsefit.plans.broadcast_state import train_broadcast
+        run_dir = state_dir.rstrip("/") if state_dir else session.new_run_dir(spark, "sparsefit-fit")
+        try:
+            return train_broadcast(spark, entries, labels, settings, n_rows, blocks, sizes, sdf, parts,
+                                   test_entries, test_labels, init_coefficients, gap_bound, state_dir,
+                                   stop_after, gap_every, run_dir, FitResult, sample_features, TRACE_SCHEMA)
+        finally:
+            blocks.unpersist()
+            sizes.unpersist()
+    # The matrix is placed once, partitioned by block, and never reshuffled.
+    # Checkpointing it cuts the (parse, clean, join) lineage, so every round's
+    # plan starts from a plain scan that keeps the block partitioning.
     cells = (ent.join(blocks.select("fit_id", "feature_id", "block_id"), ["fit_id", "feature_id"])
-                .repartition(parts, "fit_id", "block_id").persist(PERSIST))
-
-    lab = labels.select("fit_id", "row_id", "label")
-    start_round = 0
-    resumable = state_dir is not None
-    run_dir = state_dir
-    last = session.read_text_file(spark, run_dir + "/_last_round") if resumable else None
-    if not resumable:
-        session.checkpoint_root(spark)
+                .repartition(parts, "fit_id", "block_id").checkpoint(eager=True).persist(PERSIST))
+
+    lab = labels
+    run_dir = state_dir.rstrip("/") if state_dir else session.new_run_dir(spark, "sparsefit-fit")
+    last = session.read_text_file(spark, run_dir + "/_last_round") if state_dir else None
+    start_round = int(last) if last is not None else 0
+    v = _Views(spark)
     if last is not None:
-        start_round = int(last)
-        coefs, resid = _read_state(spark, f"{run_dir}/round={start_round}", parts)
+        state = _read_state(spark, f"{run_dir}/round={start_round}")
     else:
         if init_coefficients is not None:
-            coefs = init_coefficients.select("fit_id", "feature_id", "coef").filter(F.col("coef") != 0.0)
-            resid = matrix.update_residuals(ent, lab, coefs, "row_id", by)
+            c0 = init_coefficients.select("fit_id", "feature_id", "coef").filter(F.col("coef") != 0.0)
+            r0 = matrix.update_residuals(ent, lab, c0, "row_id", by)
         else:
-            coefs = spark.createDataFrame([], COEF_SCHEMA)
-            resid = lab.select("fit_id", "row_id", F.col("label").alias("residual"))
-        resid = resid.repartition(parts, "fit_id", "row_id")
-    coefs = coefs.persist(PERSIST)
-    resid = resid.persist(PERSIST)
+            c0 = spark.createDataFrame([], COEF_SCHEMA)
+            r0 = lab.select("fit_id", "row_id", F.col("label").alias("residual"))
+        state = (c0.select("fit_id", F.col("feature_id").alias("id"), F.col("coef").alias("value"),
+                           F.lit("coef").alias("kind"))
+                   .unionByName(r0.select("fit_id", F.col("row_id").alias("id"), F.col("residual").alias("value"),
+                                          F.lit("residual").alias("kind"))))
+        state.write.mode("overwrite").partitionBy("kind").parquet(f"{run_dir}/round=0")
+        state = _read_state(spark, f"{run_dir}/round=0")
+    coefs, resid = _state_views(v, state)
     # All rounds' draws at once (one small job), sorted by round so that the
     # per-round filter skips cached batches of other rounds.
-    all_draws = (sample_features(blocks, sdf, None, by, sizes=sizes)
-                 .filter(F.col("round") > start_round)
-                 .repartition(parts, "fit_id", "block_id").sortWithinPartitions("round")
-                 .persist(PERSIST))
-    _materialize(blocks, sizes, cells, coefs, resid, all_draws)
+    # All rounds' draws are computed in one job and stored sorted by round,
+    # so each round's scan reads only its own row groups (filter pushdown).
+    _materialize(blocks, sizes, cells)
+    draws_path = f"{run_dir}/draws-from-{start_round}"
+    (sample_features(blocks, sdf, None, by, sizes=sizes)
+        .filter(F.col("round") > start_round)
+        .repartitionByRange(parts, "round", "fit_id", "block_id")
+        .sortWithinPartitions("round", "fit_id", "block_id", "step")
+        .write.mode("overwrite").parquet(draws_path))
+    all_draws = spark.read.schema("fit_id bigint, round int, block_id int, step bigint, feature_id bigint") \
+        .parquet(draws_path)
+    v.put("cells", cells)
+    v.put("draws", all_draws)
 
-    test_rows = {}
     if test_labels is not None:
-        test_labels = test_labels.select("fit_id", "row_id", "label").persist(PERSIST)
-        test_entries = test_entries.select("fit_id", "row_id", "feature_id", "value").persist(PERSIST)
-
+        test_labels = test_labels.select("fit_id", "row_id", "label").checkpoint(eager=True).persist(PERSIST)
+        test_entries = (test_entries.select("fit_id", "row_id", "feature_id", "value")
+                        .checkpoint(eager=True).persist(PERSIST))
+
+    # Rounds are many small, fixed-shape queries; adaptive re-planning between
+    # their stages costs more than it saves, so it is switched off for the loop.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.enabled", os.environ.get("SF_AQE", "false"))
+    try:
+        return _loop(**locals())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        for df in (blocks, sizes, cells):
+            df.unpersist()
+        session.remove_own_path(spark, draws_path)
+        if test_labels is not None:
+            test_labels.unpersist()
+            test_entries.unpersist()
+        v.drop()
+
+
+def _loop(spark, settings, params, cells, coefs, resid, lab, start_round, run_dir, state_dir,
+          stop_after, gap_bound, test_entries, test_labels, v, gap_every, **_):
     max_rounds = max(s.rounds for s in settings)
+    n_rows = {i: int(p[3]) for i, p in params.items()}
     elapsed = {s.fit_id: 0.0 for s in settings}
     done = {s.fit_id: min(start_round, s.rounds) for s in settings}
     stopped: set = set()
     trace_rows = []
-    own_dirs: list[str] = []
+    current = f"{run_dir}/round={start_round}"
+    own_dirs: list[str] = [] if start_round else [current]
     completed = True
     rounds_this_call = 0
+    solver = make_block_solver(params)
     for t in range(start_round + 1, max_rounds + 1):
         active = [s for s in settings if s.rounds >= t and s.fit_id not in stopped]
         if not active:
@@ -192,33 +327,34 @@ def train(spark: SparkSession, entries: DataFrame, labels: DataFrame, settings:
             completed = False
             break
         tic = time.perf_counter()
-        ids = [s.fit_id for s in active]
-        draws = all_draws.filter(F.col("round") == t).filter(F.col("fit_id").isin(ids))
-        bound = sum(s.num_blocks * s.steps for s in active)
-        updates = solve_blocks(cells, draws, coefs, resid, params, bound).persist(PERSIST)
-        new_coefs, new_resid = merge_updates(coefs, resid, updates, by)
-        if resumable:
-            # Saved state is what a stopped run resumes from; reading it back
-            # also cuts the lineage.
-            path = f"{run_dir}/round={t}"
-            _write_state(new_coefs, new_resid, path)
+        # The drawn-feature set has at most Σ K·H rows per round; it is
+        # broadcast only under that proven bound.
+        small = sum(s.num_blocks * s.steps for s in active) <= BROADCAST_DRAWS_LIMIT
+        hint = "/*+ BROADCAST(d) */" if small else ""
+        ids = ",".join(str(int(s.fit_id)) for s in active)
+        draws_sql = "(SELECT * FROM {dr} WHERE fit_id IN (%s))" % ids
+
+        def fill(text):
+            return text.replace("{draws}", draws_sql).replace("{t}", str(t)).replace("{hint}", hint)
+
+        left = v.sql(fill(_LEFT_SQL), cells="cells", dr="draws")
+        side = v.sql(fill(_SIDE_SQL), cells="cells", dr="draws", resid="resid", coefs="coefs")
+        updates = (left.groupBy("fit_id", "block_id").cogroup(side.groupBy("fit_id", "block_id"))
+                       .applyInArrow(solver, UPDATE_SCHEMA)).persist(PERSIST)
+        v.put("updates", updates)
+        path = f"{run_dir}/round={t}"
+        # Writing the new state and reading it back cuts the lineage every
+        # round and is what a stopped run resumes from.
+        v.sql(_MERGE_SQL, coefs="coefs", resid="resid", updates="updates") \
+            .write.mode("overwrite").partitionBy("kind").parquet(path)
+        if state_dir:
             session.write_text_file(spark, run_dir + "/_last_round", str(t))
-            for df in (updates, coefs, resid):
-                df.unpersist()
-            coefs, resid = _read_state(spark, path, parts)
-            coefs, resid = coefs.persist(PERSIST), resid.persist(PERSIST)
-            for old in own_dirs:
-                session.remove_own_path(spark, old)
-            own_dirs = [path]
-        else:
-            new_coefs, new_resid = new_coefs.persist(PERSIST), new_resid.persist(PERSIST)
-            _materialize(new_coefs, new_resid)
-            # Reliable checkpoints (in spark.checkpoint.dir) cut the lineage
-            # and keep the residual table's partitioning.
-            ck_coefs, ck_resid = new_coefs.checkpoint(eager=True), new_resid.checkpoint(eager=True)
-            for df in (updates, coefs, resid, new_coefs, new_resid):
-                df.unpersist()
-            coefs, resid = ck_coefs, ck_resid
+        updates.unpersist()
+        coefs, resid = _state_views(v, _read_state(spark, path))
+        for old in own_dirs:
+            session.remove_own_path(spark, old)
+        own_dirs = [path]
+        current = path
         rounds_this_call += 1
         toc = time.perf_counter()
         for s in active:
@@ -226,7 +362,8 @@ def train(spark: SparkSession, entries: DataFrame, labels: DataFrame, settings:
             done[s.fit_id] = t
 
         report = [s for s in active if s.eval_every > 0 and t % s.eval_every == 0]
-        checks = [s for s in active if gap_bound and s.fit_id in gap_bound]
+        checks = [s for s in active if gap_bound and s.fit_id in gap_bound
+                  and (t % max(1, gap_every) == 0 or t == s.rounds)]
         if report or checks:
             stats = _round_stats(coefs, resid, settings, n_rows, [s.fit_id for s in report + checks],
                                  test_entries, test_labels, lab, cells if checks else None)
@@ -237,10 +374,13 @@ def train(spark: SparkSession, entries: DataFrame, labels: DataFrame, settings:
                 if stats[s.fit_id]["gap"] <= gap_bound[s.fit_id]:
                     stopped.add(s.fit_id)
 
-    for df in (blocks, sizes, cells, all_draws):
-        df.unpersist()
     trace = spark.createDataFrame(trace_rows, TRACE_SCHEMA)
-    return FitResult(coefs, resid, trace, done, completed, run_dir if resumable else None)
+    final = _read_state(spark, current)
+    coefs = final.filter(F.col("kind") == "coef").select("fit_id", F.col("id").alias("feature_id"),
+                                                          F.col("value").alias("coef"))
+    resid = final.filter(F.col("kind") == "residual").select("fit_id", F.col("id").alias("row_id"),
+                                                              F.col("value").alias("residual"))
+    return FitResult(coefs, resid, trace, done, completed, run_dir)
 
 
 def _round_stats(coefs, resid, settings, n_rows, ids, test_entries, test_labels, labels, cells) -> dict:
@@ -273,11 +413,25 @@ def _round_stats(coefs, resid, settings, n_rows, ids, test_entries, test_labels,
         rb = r.join(labels, ["fit_id", "row_id"]).groupBy("fit_id").agg(
             F.sum(F.col("residual") * F.col("label")).alias("rb"))
         g = {int(x["fit_id"]): float(x["g"]) for x in gmax.collect()}
+        ridge_terms = {}
+        l1_fits = [i for i in ids if by_id[i].eta < 1.0]
+        if l1_fits:
+            # Σ_j max(|g_j| − λη, 0)² over stored features, g = Aᵀr / n (η < 1 dual).
+            prod = matrix.residual_products(ent.filter(F.col("fit_id").isin(l1_fits)), r, "row_id", "residual", by)
+            thr = F.coalesce(*[F.when(F.col("fit_id") == i, F.lit(by_id[i].lam * by_id[i].eta)) for i in l1_fits])
+            nn = F.coalesce(*[F.when(F.col("fit_id") == i, F.lit(float(n_rows[i]))) for i in l1_fits])
+            excess = F.greatest(F.abs(F.col("product")) / nn - thr, F.lit(0.0))
+            for x in prod.groupBy("fit_id").agg(F.sum(excess * excess).alias("e")).collect():
+                ridge_terms[int(x["fit_id"])] = float(x["e"])
         for x in rb.collect():
             i = int(x["fit_id"])
             s, n, o = by_id[i], float(n_rows[i]), out[i]
-            gm = g.get(i, 0.0) / n
-            scale = s.lam / gm if gm > s.lam else 1.0
-            dual = scale * float(x["rb"]) / n - scale * scale * o["rr"] / (2.0 * n)
+            if s.eta < 1.0:
+                dual = (float(x["rb"]) / n - o["rr"] / (2.0 * n)
+                        - ridge_terms.get(i, 0.0) / (2.0 * s.lam * (1.0 - s.eta)))
+            else:
+                gm = g.get(i, 0.0) / n
+                scale = s.lam / gm if gm > s.lam else 1.0
+                dual = scale * float(x["rb"]) / n - scale * scale * o["rr"] / (2.0 * n)
             o["gap"] = o["objective"] - dual
     return out
