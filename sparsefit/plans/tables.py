@@ -348,3 +348,111 @@ def libsvm_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
     out = output_dir.rstrip("/") if output_dir else session.new_run_dir(spark, "libsvm-export")
     libsvm.export_libsvm(ex, out + "/text", "example_id")
     return ex.select("example_id", libsvm.to_libsvm_line(F.col("label"), F.col("indices"), F.col("values")).alias("line"))
+
+
+# --- the same results stated in SQL ---------------------------------------
+# DuckDB SQL over the raw tables (registered as views under their table names)
+# that states what several jobs above return; the tests compare each job with it.
+
+_CLEAN_CELLS_CTE = """
+clean AS (
+    SELECT example_id, feature_id, sum(value) AS value
+    FROM (SELECT DISTINCT obs_id, example_id, feature_id, value FROM cells)
+    WHERE example_id IS NOT NULL AND feature_id BETWEEN 0 AND 49999
+      AND value IS NOT NULL AND isfinite(value)
+    GROUP BY example_id, feature_id
+    HAVING sum(value) <> 0
+)"""
+
+_CURRENT_LABELS_CTE = """
+versions AS (
+    SELECT example_id, target, observed_at,
+           row_number() OVER (PARTITION BY example_id
+                              ORDER BY observed_at DESC, target IS NOT NULL DESC, target DESC) AS pick,
+           count(*) OVER (PARTITION BY example_id) AS versions
+    FROM (SELECT DISTINCT example_id, target, observed_at FROM targets)
+),
+current AS (
+    SELECT example_id, target, observed_at, versions FROM versions WHERE pick = 1 AND target IS NOT NULL
+)"""
+
+CLEAN_CELLS_SQL = f"WITH {_CLEAN_CELLS_CTE}\nSELECT example_id, feature_id, value FROM clean"
+
+CURRENT_LABELS_SQL = f"WITH {_CURRENT_LABELS_CTE}\nSELECT example_id, target, observed_at, versions FROM current"
+
+DENSE_CELLS_SQL = """
+WITH kept AS (
+    SELECT DISTINCT example_id, features, target FROM dense_rows
+    WHERE target IS NOT NULL AND features IS NOT NULL AND len(features) = 32
+      AND list_count(features) = 32
+      AND NOT list_bool_or(list_transform(features, lambda x: isnan(x)))
+),
+cells AS (
+    SELECT example_id, generate_subscripts(features, 1) AS p, unnest(features) AS v FROM kept
+)
+SELECT example_id, CAST(p - 1 AS BIGINT) AS feature_id, CAST(v AS DOUBLE) AS value
+FROM cells WHERE CAST(v AS DOUBLE) <> 0
+"""
+
+EXAMPLE_ROW_NUMBERS_SQL = f"""WITH {_CURRENT_LABELS_CTE}
+SELECT example_id, CAST(row_number() OVER (ORDER BY example_id) - 1 AS BIGINT) AS row_id FROM current"""
+
+FEATURE_STATISTICS_SQL = f"""WITH {_CLEAN_CELLS_CTE}
+SELECT feature_id, count(*) AS examples, sum(value) AS total, sum(value * value) AS sq_norm,
+       min(value) AS min_value, max(value) AS max_value,
+       sum(value) / (SELECT count(DISTINCT example_id) FROM clean) AS mean_all
+FROM clean GROUP BY feature_id"""
+
+MOST_FREQUENT_FEATURES_SQL = f"""WITH {_CLEAN_CELLS_CTE},
+counts AS (SELECT feature_id, count(*) AS examples FROM clean GROUP BY feature_id),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY examples DESC, feature_id) AS INTEGER) AS rank,
+                  feature_id, examples FROM counts)
+SELECT rank, feature_id, examples, examples / (SELECT count(*) FROM clean) AS share
+FROM ranked WHERE rank <= 20"""
+
+BLOCK_SPREAD_SQL = f"""WITH {_CLEAN_CELLS_CTE}, {_CURRENT_LABELS_CTE},
+train AS (SELECT clean.* FROM clean JOIN current USING (example_id)),
+per_feature AS (SELECT feature_id, count(*) AS n FROM train GROUP BY feature_id)
+SELECT CAST(feature_id % 16 AS INTEGER) AS block_id, count(*) AS features, CAST(sum(n) AS BIGINT) AS cells,
+       max(n) AS max_cells, sum(n) / (SELECT count(*) FROM train) AS share
+FROM per_feature GROUP BY 1"""
+
+COEFFICIENT_SET_SUMMARY_SQL = """
+SELECT set_id, min(dataset) AS dataset, count(*) AS entries, count(*) FILTER (WHERE coef <> 0) AS nonzero,
+       sum(abs(coef)) AS l1_norm, sum(coef * coef) AS l2_norm_sq, coalesce(max(abs(coef)), 0.0) AS max_abs,
+       count(*) FILTER (WHERE feature_id < 0 OR feature_id >= CASE dataset WHEN 'lines' THEN 20000
+                                                                         WHEN 'cells' THEN 50000
+                                                                         ELSE 32 END) AS outside
+FROM coef_sets GROUP BY set_id
+"""
+
+COEFFICIENT_DIFFERENCES_SQL = """
+WITH a AS (SELECT feature_id, coef FROM coef_sets WHERE set_id = 501),
+     b AS (SELECT feature_id, coef FROM coef_sets WHERE set_id = 502)
+SELECT coalesce(a.feature_id, b.feature_id) AS feature_id,
+       coalesce(a.coef, 0.0) AS coef_a, coalesce(b.coef, 0.0) AS coef_b,
+       coalesce(b.coef, 0.0) - coalesce(a.coef, 0.0) AS diff
+FROM a FULL OUTER JOIN b ON a.feature_id = b.feature_id
+WHERE coalesce(a.coef, 0.0) <> coalesce(b.coef, 0.0)
+"""
+
+_ORDER_CELLS_CTE = """
+order_cells AS (
+    SELECT l_orderkey, CAST(l_partkey AS BIGINT) AS feature_id, sum(CAST(l_quantity AS DOUBLE)) AS value
+    FROM lineitem
+    WHERE l_partkey IS NOT NULL AND l_partkey >= 0
+      AND l_quantity IS NOT NULL AND isfinite(CAST(l_quantity AS DOUBLE))
+    GROUP BY l_orderkey, l_partkey
+    HAVING sum(CAST(l_quantity AS DOUBLE)) <> 0
+)"""
+
+ORDER_PART_QUANTITIES_SQL = f"WITH {_ORDER_CELLS_CTE}\nSELECT l_orderkey, feature_id, value FROM order_cells"
+
+PLANTED_ORDER_LABELS_SQL = f"""WITH {_ORDER_CELLS_CTE},
+planted AS (
+    SELECT l_orderkey,
+           sum(value * CASE WHEN feature_id % 20 = 0 THEN 1 + feature_id % 3 ELSE 0 END) AS label
+    FROM order_cells GROUP BY l_orderkey
+)
+SELECT o.l_orderkey, coalesce(p.label, 0.0) AS label
+FROM (SELECT DISTINCT l_orderkey FROM lineitem) o LEFT JOIN planted p USING (l_orderkey)"""
