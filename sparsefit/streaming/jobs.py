@@ -140,10 +140,13 @@ def current_labels_table(spark: SparkSession, out: str) -> DataFrame:
 def dedupe_cells(spark: SparkSession, source: str, out: str, checkpoint: str,
                  width: int = cellsrc.CELLS_WIDTH) -> None:
     """Deduplicate landed observations by obs_id (every id is remembered, with no time limit),
-    quarantine faulty ones and keep the per-(example, feature) sums current in ``out/sums``."""
+    quarantine faulty ones and append each batch's per-(example, feature) sums to ``out/sums``.
+
+    Sums are additive, so a batch writes only the sums of its own kept rows
+    (pre-aggregated, keyed by its batch id so a replay replaces them) and
+    never rewrites earlier batches; :func:`clean_sums` adds them up on read.
+    """
     unique = _stream(spark, source, CELLS_SCHEMA).dropDuplicates(["obs_id"])
-    root = out + "/sums"
-    schema = "example_id bigint, feature_id bigint, value double"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marked = batch.withColumn("reason", cellsrc._fault(width)).persist()
@@ -151,21 +154,18 @@ def dedupe_cells(spark: SparkSession, source: str, out: str, checkpoint: str,
                           .select("obs_id", "example_id", "feature_id", "value", "reason"),
                           out + "/quarantine", batch_id)
         add = (marked.filter(F.col("reason").isNull()).groupBy("example_id", "feature_id")
-                     .agg(F.sum("value").alias("_add")))
-        old = sinks.read_snapshot(spark, root, schema, before=batch_id)
-        new = (old.join(add, ["example_id", "feature_id"], "full_outer")
-                  .select("example_id", "feature_id",
-                          (F.coalesce("value", F.lit(0.0)) + F.coalesce("_add", F.lit(0.0))).alias("value")))
-        sinks.write_snapshot(spark, new, root, batch_id)
+                     .agg(F.sum("value").alias("value")))
+        sinks.write_batch(add, out + "/sums", batch_id)
         marked.unpersist()
 
     _run(unique, handle, checkpoint)
 
 
 def clean_sums(spark: SparkSession, out: str) -> DataFrame:
-    """Current entry sums, pairs summing to exactly 0 left out."""
-    return sinks.read_snapshot(spark, out + "/sums", "example_id bigint, feature_id bigint, value double") \
-        .filter(F.col("value") != 0.0)
+    """Current entry sums over all batches so far, pairs summing to exactly 0 left out."""
+    parts = sinks.read_batches(spark, out + "/sums", "example_id bigint, feature_id bigint, value double")
+    return (parts.groupBy("example_id", "feature_id").agg(F.sum("value").alias("value"))
+                 .filter(F.col("value") != 0.0))
 
 
 def daily_label_stats(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
