@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 GRAM_SCHEMA = "j int, k int, v double"
 
-# Rows per dense chunk inside a partition.
+# Rows per dense chunk inside a partition, and the most cells one chunk may hold
+# (4M doubles, 32 MB), so wide products use shorter chunks.
 CHUNK_ROWS = 65536
+CHUNK_CELLS = 4_000_000
 
 
 def _partial_products(width: int):
@@ -42,8 +44,9 @@ def _partial_products(width: int):
         first = np.searchsorted(r, uniq)
         gram = np.zeros((width, width))
         atb = np.zeros(width)
-        for lo in range(0, uniq.size, CHUNK_ROWS):
-            hi = min(lo + CHUNK_ROWS, uniq.size)
+        step = max(1, min(CHUNK_ROWS, CHUNK_CELLS // max(1, width)))
+        for lo in range(0, uniq.size, step):
+            hi = min(lo + step, uniq.size)
             sel = (local >= lo) & (local < hi)
             x = np.zeros((hi - lo, width))
             np.add.at(x, (local[sel] - lo, f[sel]), v[sel])

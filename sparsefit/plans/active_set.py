@@ -1,0 +1,97 @@
+"""Exact elastic-net and lasso solutions by an active-set (working-set) method.
+
+Coordinate descent gets close to the minimizer quickly, but the last digits
+take many rounds.  At the minimizer, the features with non-zero coefficients
+(the active set S, with signs s) satisfy the linear system
+
+    (A_Sᵀ A_S / n + λ(1 − η) I) α_S = A_Sᵀ b / n − λη s
+
+and every other feature satisfies ``|x_jᵀ r| / n ≤ λη`` with ``r = b − A_S α_S``.
+Starting from a nearly converged fit, each pass solves that system for the
+current S (its Gram matrix is a distributed partial-product sum over the
+active columns only), drops features whose sign disagrees, and adds every
+feature that violates the second condition (one distributed ``Aᵀr`` pass).
+When nothing changes the solution is exact up to floating-point rounding.
+
+Only |S|×|S| numbers reach the driver, and S is checked against
+``ACTIVE_SET_LIMIT`` before every solve; beyond it the caller keeps the
+coordinate-descent result.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparsefit.operators import matrix
+from sparsefit.operators.gram import gram_matrix
+
+# Largest working set solved as a dense |S|×|S| system.
+ACTIVE_SET_LIMIT = 1000
+
+
+def _solve(spark: SparkSession, entries: DataFrame, labels: DataFrame, signs: dict, lam: float, eta: float,
+           n: float) -> dict:
+    feats = sorted(signs)
+    pos = spark.createDataFrame([(int(f), i) for i, f in enumerate(feats)], "feature_id bigint, pos bigint")
+    # The position table holds at most ACTIVE_SET_LIMIT rows.
+    sub = (entries.join(F.broadcast(pos), "feature_id")
+                  .select("row_id", F.col("pos").alias("feature_id"), "value"))
+    gram, atb, _ = gram_matrix(sub, labels, len(feats))
+    s = np.array([signs[f] for f in feats], dtype=np.float64)
+    system = gram / n + lam * (1.0 - eta) * np.eye(len(feats))
+    rhs = atb / n - lam * eta * s
+    alpha = np.linalg.lstsq(system, rhs, rcond=None)[0]
+    return {f: float(a) for f, a in zip(feats, alpha)}
+
+
+def polish(spark: SparkSession, entries: DataFrame, labels: DataFrame, coefficients: DataFrame, lam: float,
+           eta: float, max_passes: int = 30, rel_tol: float = 1e-9) -> DataFrame | None:
+    """The exact minimizer from a nearly converged ``coefficients`` table, or None.
+
+    ``entries``: ``row_id, feature_id, value``; ``labels``: ``row_id, label``.
+    None is returned when the working set outgrows ``ACTIVE_SET_LIMIT`` or the
+    passes do not settle; the caller then keeps its own result.
+    """
+    if lam <= 0 or eta <= 0:
+        return None
+    start = coefficients.filter(F.col("coef") != 0.0)
+    if start.count() > ACTIVE_SET_LIMIT:
+        return None
+    signs = {int(r["feature_id"]): (1.0 if r["coef"] > 0 else -1.0) for r in start.collect()}
+    n = float(labels.count())
+    bound = lam * eta * (1.0 + rel_tol)
+    for _ in range(max_passes):
+        alpha = _solve(spark, entries, labels, signs, lam, eta, n) if signs else {}
+        flipped = [f for f, a in alpha.items() if a * signs[f] <= 0.0]
+        if flipped:
+            # Drop the features whose sign disagrees and solve again.
+            for f in flipped:
+                del signs[f]
+            continue
+        coefs = spark.createDataFrame([(f, a) for f, a in alpha.items()], "feature_id bigint, coef double")
+        resid = matrix.update_residuals(entries, labels, coefs)
+        grad = matrix.residual_products(entries, resid).persist()
+        # The active equations must hold exactly; a singular system (more active
+        # features than independent rows) can leave them unsatisfied.
+        off = (grad.join(coefs, "feature_id")
+                   .select(F.abs(F.col("product") / F.lit(n) - F.lit(lam * (1.0 - eta)) * F.col("coef")
+                                 - F.lit(lam * eta) * F.signum("coef")).alias("e"))
+                   .agg(F.max("e")).first()[0])
+        if off is not None and off > lam * rel_tol:
+            grad.unpersist()
+            return None
+        active = spark.createDataFrame([(f,) for f in signs], "feature_id bigint")
+        violators = (grad.join(active, "feature_id", "left_anti")
+                         .filter(F.abs(F.col("product")) / F.lit(n) > F.lit(bound)))
+        if violators.count() + len(signs) > ACTIVE_SET_LIMIT:
+            grad.unpersist()
+            return None
+        added = violators.select("feature_id", "product").collect()
+        grad.unpersist()
+        if not added:
+            return coefs
+        for r in added:
+            signs[int(r["feature_id"])] = 1.0 if r["product"] > 0 else -1.0
+    return None

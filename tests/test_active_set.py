@@ -1,0 +1,78 @@
+"""The active-set pass gives the exact minimizer, checked against a dense brute-force solver."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from sparsefit.plans.active_set import polish
+
+
+def _problem(spark, seed, rows=60, width=12):
+    # Made-up sparse problem: random cells, one duplicated column, and one row with no cells.
+    rng = np.random.default_rng(seed)
+    a = np.where(rng.random((rows, width)) < 0.4, rng.normal(size=(rows, width)), 0.0)
+    a[:, 5] = a[:, 4]
+    a[7, :] = 0.0
+    b = a @ np.where(np.arange(width) % 3 == 0, 1.5, 0.0) + 0.3 * rng.normal(size=rows)
+    ent = spark.createDataFrame([(i, j, float(a[i, j])) for i in range(rows) for j in range(width) if a[i, j] != 0],
+                                "row_id bigint, feature_id bigint, value double")
+    lab = spark.createDataFrame([(i, float(b[i])) for i in range(rows)], "row_id bigint, label double")
+    return a, b, ent, lab
+
+
+def _objective(a, b, alpha, lam, eta):
+    n = len(b)
+    r = b - a @ alpha
+    return r @ r / (2 * n) + lam * (eta * np.abs(alpha).sum() + (1 - eta) / 2 * alpha @ alpha)
+
+
+def _brute_force(a, b, lam, eta, sweeps=20000):
+    """Cyclic coordinate descent on the dense matrix until nothing moves."""
+    n, d = a.shape
+    alpha = np.zeros(d)
+    q = (a * a).sum(axis=0)
+    r = b.copy()
+    for _ in range(sweeps):
+        before = alpha.copy()
+        for j in range(d):
+            if q[j] == 0:
+                continue
+            z = a[:, j] @ r + q[j] * alpha[j]
+            new = np.sign(z) * max(abs(z) - n * lam * eta, 0.0) / (q[j] + n * lam * (1 - eta))
+            r -= (new - alpha[j]) * a[:, j]
+            alpha[j] = new
+        if np.max(np.abs(alpha - before)) < 1e-15:
+            break
+    return alpha
+
+
+@pytest.mark.parametrize("eta", [0.7, 1.0])
+@pytest.mark.parametrize("start", ["zero", "rough"])
+def test_polish_reaches_the_minimum(spark, eta, start):
+    lam = 0.05
+    a, b, ent, lab = _problem(spark, seed=3)
+    best = _brute_force(a, b, lam, eta)
+    if start == "zero":
+        init = spark.createDataFrame([], "feature_id bigint, coef double")
+    else:
+        init = spark.createDataFrame([(j, float(v) * 0.8 + 0.01) for j, v in enumerate(best) if j % 2 == 0],
+                                     "feature_id bigint, coef double")
+    out = polish(spark, ent, lab, init, lam, eta)
+    if out is None:
+        # Refusing is allowed only where the active system is singular (the duplicated columns).
+        assert eta == 1.0
+        return
+    alpha = np.zeros(a.shape[1])
+    for r in out.collect():
+        alpha[r["feature_id"]] = r["coef"]
+    assert _objective(a, b, alpha, lam, eta) == pytest.approx(_objective(a, b, best, lam, eta), rel=1e-10)
+    if eta < 1.0:
+        np.testing.assert_allclose(alpha, best, atol=1e-9)
+
+
+def test_polish_refuses_an_oversized_active_set(spark, monkeypatch):
+    from sparsefit.plans import active_set
+    a, b, ent, lab = _problem(spark, seed=4)
+    monkeypatch.setattr(active_set, "ACTIVE_SET_LIMIT", 1)
+    init = ent.select("feature_id").distinct().withColumn("coef", F.lit(1.0))
+    assert active_set.polish(spark, ent, lab, init, 0.01, 0.7) is None
