@@ -348,6 +348,9 @@ def select_best_config(spark: SparkSession, data_dir: str) -> DataFrame:
 # so the descent only needs to find roughly the right features.
 POLISH_AFTER_ROUNDS = 60
 
+# Ridge share added when a lasso's active system is singular.
+RIDGE_EPSILON = 1e-7
+
 def fit_until_gap(spark: SparkSession, data_dir: str, lam: float = 0.01, rel_gap: float = 1e-9,
                   max_rounds: int = 500) -> DataFrame:
     """Lasso on the dense vectors, stopped at the first round whose duality gap is certified small."""
@@ -381,6 +384,11 @@ def lasso_optimal_objective(spark: SparkSession, data_dir: str, lam: float = 0.0
     model = fit_elastic_net(spark, entries, p.labels, rounds=min(max_rounds, POLISH_AFTER_ROUNDS),
                             gap_tolerance=rel_gap * float(zero), **settings)
     coefs = polish(spark, entries, p.labels, model.coefficients, lam, 1.0)
+    if coefs is None:
+        # A singular active system (more active features than independent rows):
+        # the minimizer with a tiny ridge term λε/2‖α‖² is unique, and its lasso
+        # objective exceeds the minimum by at most λε/2‖α*‖².
+        coefs = polish(spark, entries, p.labels, model.coefficients, lam, 1.0 - RIDGE_EPSILON)
     if coefs is None:
         model = fit_elastic_net(spark, entries, p.labels, rounds=max_rounds, gap_tolerance=1e-8 * float(zero),
                                 init_coefficients=model.coefficients, **settings)
