@@ -60,7 +60,7 @@ def renumber_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settings_with_defaults(configs: DataFrame) -> DataFrame:
-    """Training settings with defaults applied and a validity verdict with reasons."""
+    """Training settings with defaults applied and a validity flag with reasons."""
     d = CONFIG_DEFAULTS
     c = configs.select(
         "config_id", "dataset",

@@ -13,7 +13,7 @@ NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 TOK = re.compile(r"^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
 
-def reference_parse(line, d):
+def plain_parse(line, d):
     """Plain-Python statement of the line rules: None for skipped, 'rejected' or (label, idx, vals)."""
     if line.startswith("﻿"):
         line = line[1:]
@@ -46,13 +46,13 @@ EDGE_LINES = [
 ]
 
 
-def test_edge_lines_match_reference(spark):
+def test_edge_lines_match_plain_parser(spark):
     d = 3
     df = spark.createDataFrame([(i, "f", i + 1, s) for i, s in enumerate(EDGE_LINES)],
                                "line_id long, file_name string, line_no long, line string")
     got = {r["line_id"]: r for r in libsvm.parsed_lines(df, d).collect()}
     for i, s in enumerate(EDGE_LINES):
-        want, row = reference_parse(s, d), got[i]
+        want, row = plain_parse(s, d), got[i]
         if want is None:
             assert row["kind"] in ("blank", "comment"), s
         elif want == "rejected":
@@ -69,12 +69,12 @@ def test_audit_kinds(spark):
     assert kinds == {0: ("blank", 0), 1: ("comment", 0), 2: ("data", 2), 3: ("rejected", 2)}
 
 
-def test_table_lines_match_reference(spark, small, odd):
+def test_table_lines_match_plain_parser(spark, small, odd):
     for folder in (small, odd):
         lines = spark.read.parquet(f"{folder}/train_lines.parquet")
         got = {r["line_id"]: r for r in libsvm.parsed_lines(lines, 20000).collect()}
         for r in lines.select("line_id", "line").collect():
-            want, row = reference_parse(r["line"], 20000), got[r["line_id"]]
+            want, row = plain_parse(r["line"], 20000), got[r["line_id"]]
             if want is None:
                 assert row["kind"] in ("blank", "comment")
             elif want == "rejected":
