@@ -76,3 +76,16 @@ def test_polish_refuses_an_oversized_active_set(spark, monkeypatch):
     monkeypatch.setattr(active_set, "ACTIVE_SET_LIMIT", 1)
     init = ent.select("feature_id").distinct().withColumn("coef", F.lit(1.0))
     assert active_set.polish(spark, ent, lab, init, 0.01, 0.7) is None
+
+
+def test_lasso_minimum_on_the_text_equals_certified_descent(spark, small):
+    from sparsefit.operators import matrix
+    from sparsefit.plans import datasets, training
+    from sparsefit.plans.fit import fit_elastic_net
+    got = training.lasso_optimal_objective(spark, small).first()["objective"]
+    p = datasets.lines_problem(spark, small)
+    plain = fit_elastic_net(spark, p.entries, p.labels, lam=0.01, eta=1.0, num_blocks=1, local_fraction=20.0,
+                            rounds=40, seed=0, num_features=20000, eval_every=0)
+    cert = matrix.duality_gap(p.entries, p.labels, plain.coefficients, 0.01).first()
+    assert cert["gap"] <= 1e-12
+    assert got == pytest.approx(cert["primal"], rel=1e-9)
