@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparsefit.session import new_run_dir, remove_own_path
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
@@ -23,3 +29,24 @@ def totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """
     return (rows.groupBy(F.struct(key).alias("_key")).agg(*aggregates)
             .select(F.col("_key")[key].alias(key), "*").drop("_key"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Write the steps of a loop as tables in the shared checkpoint folder, and remove them afterwards.
+
+    Each step then starts from a plain scan: a lost executor costs no earlier step, and query
+    planning doesn't slow down from pass to pass. Results that outlive the loop need a
+    ``checkpoint()`` before it ends.
+    """
+    folder, numbers = new_run_dir(spark, "steps"), count()
+
+    def save(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield save
+    finally:
+        remove_own_path(spark, folder)
