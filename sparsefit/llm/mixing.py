@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from sparsefit.llm.tables import read, whole_text
 
 #: Shares of all tokens that texts of quality 0 and 1 should have.
-QUALITY_TARGETS = (0.1, 0.9)
+QUALITY_TARGETS = (0.15, 0.85)
 TOLERANCE = 1e-3
 MOST_PASSES = 40
-SIGNS = ("[^A-Z]", "[^0-9]", "[^!-/:-@\\[-`{-~]", "[^|]", r"\S")
+SIGNS = ("[^A-Z]+", "[^0-9]+", "[^!-/:-@\\[-`{-~]+", "[^|]+", r"\S+")
+
+
+FEATURES = [f"_feature{i}" for i in range(len(SIGNS) + 2)]
 
 
 def text_features() -> list[Column]:
@@ -29,8 +32,8 @@ def text_features() -> list[Column]:
 
 
 def with_features(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_features`` and ``_tokens`` (words, between spaces)."""
-    return docs.withColumns({"_features": F.array(*text_features()), "_tokens": F.size(F.split(whole_text(), " ")).cast("double")})
+    """``docs`` with a column for each feature, and ``_tokens`` (words, between spaces)."""
+    return docs.withColumns(dict(zip(FEATURES, text_features(), strict=True)) | {"_tokens": F.size(F.split(whole_text(), " ")).cast("double")})
 
 
 def domain_classifier(features: DataFrame, labelled: DataFrame, domains: int) -> Callable[[DataFrame], DataFrame]:
@@ -44,18 +47,16 @@ def domain_classifier(features: DataFrame, labelled: DataFrame, domains: int) ->
     if len(counts) < 2:
         share = [float(counts.get(d, 0) > 0) if counts else 1 / domains for d in range(domains)]
         return lambda rows: rows.withColumn("_share", F.array(*map(F.lit, share)))
-    columns = [f"_f{i}" for i in range(len(text_features()))]
-    assemble = VectorAssembler(inputCols=columns, outputCol="_vector")
-    spread = lambda rows: assemble.transform(rows.withColumns({c: F.col("_features")[i] for i, c in enumerate(columns)}))
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="_vector").transform
     model = LogisticRegression(featuresCol="_vector", labelCol="domain", family="multinomial", maxIter=60, regParam=1e-4).fit(
-        spread(known.withColumn("domain", F.col("domain").cast("double"))))
+        assemble(known.withColumn("domain", F.col("domain").cast("double"))))
     model.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
     present = model.numClasses
 
     def classify(rows: DataFrame) -> DataFrame:
         share = vector_to_array("_probability")
         share = F.concat(share, F.array_repeat(F.lit(0.0), domains - present)) if present < domains else share
-        return model.transform(spread(rows)).withColumn("_share", share).drop("_probability", "_vector", *columns)
+        return model.transform(assemble(rows)).withColumn("_share", share).drop("_probability", "_vector")
 
     return classify
 
@@ -99,12 +100,12 @@ def with_rates(docs: DataFrame, labelled: DataFrame, targets: tuple[float, ...],
     A rate's fraction is drawn by a hash of id and text, so that equal runs give equal corpora.
     A missing text counts as empty; rows without an id are mixed too, but teach no domain.
     """
-    features = with_features(docs).select("doc_id", "_features", "_tokens").checkpoint()
+    features = with_features(docs).select("doc_id", *FEATURES, "_tokens").checkpoint()
     classify = domain_classifier(features, labelled, len(targets))
     fitted = fit_rates(classify(features), targets, least)
     draw = F.pmod(F.xxhash64("doc_id", whole_text()), F.lit(1 << 20)) / (1 << 20)
     rows = classify(with_features(docs)).withColumn("_rate", fitted)
-    return rows.withColumn("_copies", (F.floor("_rate") + (draw < F.col("_rate") % 1).cast("int")).cast("int")).drop("_features")
+    return rows.withColumn("_copies", (F.floor("_rate") + (draw < F.col("_rate") % 1).cast("int")).cast("int")).drop(*FEATURES)
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: tuple[float, ...], least: float = 0.0) -> DataFrame:
@@ -119,7 +120,7 @@ def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to read each document so that good texts make up nine tenths of all tokens."""
+    """How often to read each document so that good texts reach their target share of tokens."""
     rows = with_rates(read(spark, data_dir, "documents"), quality_labels(spark, data_dir), QUALITY_TARGETS)
     return rows.select("doc_id", F.col("_tokens").cast("long").alias("n_words"), F.col("_share")[1].alias("good_share"),
                        F.col("_rate").alias("rate"), F.col("_copies").alias("copies"))

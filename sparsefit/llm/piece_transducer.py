@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsefit.llm.tables import read, whole_text
-from sparsefit.llm.token_counts import KEPT_PRE_TOKENS, SPACE, model_bytes, pre_tokens
+from sparsefit.llm.token_counts import SPACE, model_bytes, pre_tokens
 
 NO_PATH = float("inf")
+KEPT_PATHS = 150_000  # pre-tokens, and pairs of pieces, that a worker remembers
 
 
 class PieceTransducer:
@@ -57,7 +58,7 @@ class PieceTransducer:
         """0 if the two pieces can follow each other, else infinity."""
         pair = piece, following
         if (known := self.weights.get(pair)) is None:
-            if len(self.weights) > KEPT_PRE_TOKENS:
+            if len(self.weights) > KEPT_PATHS:
                 self.weights.clear()
             known = self.weights[pair] = 0.0 if self.merged(piece + following) == [*filter(None, pair)] else NO_PATH
         return known
@@ -83,7 +84,7 @@ class PieceTransducer:
     def word(self, word: str) -> tuple[int, ...]:
         """Ids of a pre-token; each distinct one takes the path once per worker while it is remembered."""
         if (ids := self.paths.get(word)) is None:
-            if len(self.paths) > KEPT_PRE_TOKENS:
+            if len(self.paths) > KEPT_PATHS:
                 self.paths.clear()
             ids = self.paths[word] = tuple(chain.from_iterable(
                 (self.arcs[piece],) if piece in self.arcs else [self.bytes[b] for b in piece.encode()]
@@ -127,10 +128,16 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     A missing text counts as empty and has no tokens. A text that itself holds the space sign
     comes back with spaces in its place. Repeated rows are encoded each.
     """
-    text = whole_text()
-    rows = docs.select("doc_id", text.alias("text"), encoded(text, model).alias("token_ids"))
-    return rows.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-                       (decoded(F.col("token_ids"), model) == F.translate("text", SPACE, " ")).alias("round_trip"))
+    @F.pandas_udf("token_ids array<int>, round_trip boolean")
+    def both_ways(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        transducer = PieceTransducer(model)
+        for texts in batches:
+            ids = [transducer.encode(text) for text in texts]
+            same = [transducer.decode(row.tolist()) == text.replace(SPACE, " ") for row, text in zip(ids, texts, strict=True)]
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "round_trip": same})
+
+    return docs.select("doc_id", both_ways(whole_text()).alias("code")).select(
+        "doc_id", "code.token_ids", F.size("code.token_ids").cast("long").alias("n_tokens"), "code.round_trip")
 
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
