@@ -82,13 +82,3 @@ def problem(spark: SparkSession, data_dir: str, dataset: str) -> Problem:
 def test_lines_problem(spark: SparkSession, data_dir: str, width: int = LINES_WIDTH) -> Problem:
     """Accepted held-out lines, numbered 0.. in (file_name, line_no) order."""
     return lines_problem(spark, data_dir, "test_lines", width)
-
-
-def keyed(df: DataFrame, fit_id: int) -> DataFrame:
-    """Tag a single problem's table with a ``fit_id`` for the multi-fit trainer."""
-    return df.withColumn("fit_id", F.lit(int(fit_id)).cast("bigint"))
-
-
-def dense_ids(labels: DataFrame, key: str = "row_id") -> DataFrame:
-    """``key, dense_id``: 0..n−1 in ascending key."""
-    return ordered_row_number(labels.select(key), [key], "dense_id")

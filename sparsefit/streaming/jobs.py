@@ -174,7 +174,8 @@ def daily_label_stats(spark: SparkSession, source: str, out: str, checkpoint: st
     unique = _stream(spark, source, TARGETS_SCHEMA).dropDuplicates(["example_id", "target", "observed_at"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.withColumn("day", F.to_date("observed_at")), out + "/rows", batch_id)
+        utc = F.to_utc_timestamp("observed_at", F.current_timezone())
+        sinks.write_batch(batch.withColumn("day", F.to_date(utc)), out + "/rows", batch_id)
 
     _run(unique, handle, checkpoint)
 

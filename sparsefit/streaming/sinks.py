@@ -46,8 +46,13 @@ def read_snapshot(spark: SparkSession, root: str, schema: str, before: int | Non
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> None:
-    """Write version ``batch_id`` and release the versions before it (written by this job)."""
+    """Write version ``batch_id`` and release those that no replay can need any more.
+
+    A batch that is replayed, because its stream stopped before it was committed, starts again
+    from the version before it. That version therefore stays until the next batch is written.
+    """
     write_batch(df, root, batch_id)
+    previous = latest_version(spark, root, before=batch_id)
     for n in session.list_dir(spark, root):
-        if n.startswith("batch_id=") and int(n.split("=")[1]) < batch_id:
+        if previous is not None and n.startswith("batch_id=") and int(n.split("=")[1]) < previous:
             session.remove_own_path(spark, f"{root}/{n}")
