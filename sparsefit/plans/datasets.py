@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsefit.operators import matrix
-from sparsefit.operators.rowid import ordered_row_number
 from sparsefit.sources import cells as cellsrc
 from sparsefit.sources import libsvm
 from sparsefit.sources.tables import read_table
