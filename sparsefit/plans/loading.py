@@ -130,13 +130,21 @@ def sample_features(spark: SparkSession, data_dir: str, num_blocks: int = 4, loc
     return draw(blocks, cfg, list(rounds)).drop("fit_id")
 
 
+def _labelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored cells next to their line's label, for sums that need no row numbers."""
+    lines = libsvm.parsed_lines(read_table(spark, data_dir, "train_lines").select("line"), LINES_WIDTH)
+    return (lines.filter(F.col("kind") == libsvm.DATA)
+            .select("label", F.inline(F.arrays_zip(F.col("indices").alias("feature_id"), F.col("values").alias("value")))))
+
+
 def describe_matrix(spark: SparkSession, data_dir: str, num_blocks: int = 4,
                     local_fraction: float = 0.1) -> DataFrame:
     """Training matrix size and the derived coordinate steps per block and round."""
-    p = datasets.lines_problem(spark, data_dir)
-    n = p.labels.agg(F.count(F.lit(1)).alias("n"))
-    e = p.entries.agg(F.countDistinct("feature_id").alias("stored_features"),
-                      F.count(F.lit(1)).alias("cells"), F.max("feature_id").alias("max_feature_id"))
+    lines = libsvm.parsed_lines(read_table(spark, data_dir, "train_lines").select("line"), LINES_WIDTH)
+    n = lines.filter(F.col("kind") == libsvm.DATA).agg(F.count(F.lit(1)).alias("n"))
+    features = _labelled_cells(spark, data_dir).groupBy("feature_id").agg(F.count(F.lit(1)).alias("cells"))
+    e = features.agg(F.count(F.lit(1)).alias("stored_features"), F.coalesce(F.sum("cells"), F.lit(0)).alias("cells"),
+                     F.max("feature_id").alias("max_feature_id"))
     h = steps_per_block(local_fraction, LINES_WIDTH, num_blocks)
     return matrix._one_row_join(n, e).select(
         "n", "stored_features", "cells", "max_feature_id",
@@ -146,13 +154,13 @@ def describe_matrix(spark: SparkSession, data_dir: str, num_blocks: int = 4,
 
 def feature_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared norm of every stored feature column."""
-    return matrix.feature_norms(datasets.lines_problem(spark, data_dir).entries)
+    return matrix.feature_norms(_labelled_cells(spark, data_dir))
 
 
 def residual_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """``Aᵀb``: each stored feature's product with the labels (the starting residual)."""
-    p = datasets.lines_problem(spark, data_dir)
-    return matrix.residual_products(p.entries, p.labels, "row_id", "label")
+    return (_labelled_cells(spark, data_dir).groupBy("feature_id")
+            .agg(F.sum(F.col("value") * F.col("label")).alias("product")))
 
 
 def update_residuals(spark: SparkSession, data_dir: str, set_id: int = 501) -> DataFrame:

@@ -21,11 +21,52 @@ DATA, BLANK, COMMENT, REJECTED = "data", "blank", "comment", "rejected"
 LINE_SCHEMA = "value string"
 
 
-def _tokens(line: Column) -> tuple[Column, Column]:
-    text = F.regexp_replace(line, "^" + BOM, "")
-    body = F.substring_index(text, "#", 1)
-    tokens = F.filter(F.split(body, WHITESPACE + "+"), lambda t: t != F.lit(""))
-    return text, tokens
+PARSED_COLUMNS = ("n_tokens", "reason", "kind", "label", "indices", "values")
+
+
+def _read_text(text: Column) -> Column:
+    """Tokens before the first ``#``, and whether the line holds nothing but white space."""
+    tokens = F.split(F.substring_index(text, "#", 1), WHITESPACE + "+")
+    return F.struct(F.filter(tokens, lambda t: t != F.lit("")).alias("tokens"),
+                    text.rlike("^" + WHITESPACE + "*$").alias("blank"))
+
+
+def _read_tokens(line: Column) -> Column:
+    """The label and the (index, value) pair of every further token; null where it isn't a number."""
+    features = F.slice(line["tokens"], F.lit(2), F.greatest(F.size(line["tokens"]) - 1, F.lit(0)))
+    pairs = F.transform(features, lambda t: F.when(t.rlike(FEATURE_TOKEN), F.struct(
+        F.substring_index(t, ":", 1).try_cast("bigint").alias("i"),
+        F.substring_index(t, ":", -1).try_cast("double").alias("v"))))
+    label = F.try_element_at(line["tokens"], F.lit(1))
+    return F.struct(line["tokens"].alias("tokens"), line["blank"].alias("blank"), pairs.alias("pairs"),
+                    F.when(label.rlike(LABEL_TOKEN), label.try_cast("double")).alias("label"))
+
+
+def _judge(line: Column, num_features: int | None) -> Column:
+    """Why the line is rejected (null if it isn't), next to what was read from it."""
+    tokens, pairs = line["tokens"], line["pairs"]
+    below = F.lit(num_features if num_features is not None else 2**63 - 1)
+    indices = F.transform(pairs, lambda p: p["i"])
+    malformed = lambda: F.try_element_at(F.filter(tokens, lambda t, at: (at > 0) & ~t.rlike(FEATURE_TOKEN)), F.lit(1))
+    reason = (F.when(F.size(tokens) == 0, F.lit(None))
+               .when(~is_finite(line["label"]), F.concat(F.lit("unparsable label: "), F.try_element_at(tokens, F.lit(1))))
+               .when(F.exists(pairs, lambda p: p.isNull()), F.concat(F.lit("malformed feature token: "), malformed()))
+               .when(F.exists(indices, lambda i: i.isNull() | ~i.between(F.lit(1), below)),
+                     F.lit(f"feature index outside 1..{num_features or 'max'}"))
+               .when(F.exists(pairs, lambda p: ~is_finite(p["v"])), F.lit("non-finite feature value"))
+               .when(F.size(F.array_distinct(indices)) < F.size(indices), F.lit("feature index given twice")))
+    kind = (F.when(F.size(tokens) > 0, F.when(reason.isNull(), F.lit(DATA)).otherwise(F.lit(REJECTED)))
+             .when(line["blank"], F.lit(BLANK)).otherwise(F.lit(COMMENT)))
+    return F.struct(F.size(tokens).cast("bigint").alias("n_tokens"), reason.alias("reason"), kind.alias("kind"),
+                    line["label"].alias("label"), pairs.alias("pairs"))
+
+
+def _accept(line: Column) -> Column:
+    """The parsed columns; label and stored cells only for accepted lines."""
+    cells = F.array_sort(F.filter(line["pairs"], lambda p: p["v"] != F.lit(0.0)))
+    accepted = lambda value: F.when(line["kind"] == F.lit(DATA), value)
+    return F.struct(line["n_tokens"].alias("n_tokens"), line["reason"].alias("reason"), line["kind"].alias("kind"),
+                    accepted(line["label"]).alias("label"), accepted(cells).alias("cells"))
 
 
 def parse_libsvm(df: DataFrame, col: str = "line", num_features: int | None = None) -> DataFrame:
@@ -40,53 +81,19 @@ def parse_libsvm(df: DataFrame, col: str = "line", num_features: int | None = No
     comment, tokens are separated by runs of ASCII white space.  A line is
     rejected for an unparsable or non-finite label, a token that is not exactly
     ``i:v`` with decimal digits and a finite decimal number, an index outside
-    ``1..num_features``, or an index given twice.
+    ``1..num_features``, or an index given twice.  A missing line counts as blank.
+
+    Each step maps a one-element array, which binds its result for the next one, and
+    ``inline`` keeps filters on the new columns above the parser.  A line is therefore
+    tokenised once, whatever a job selects or filters.
     """
-    text, tokens = _tokens(F.col(col))
-    n_tok = F.size(tokens)
-    label_tok = F.try_element_at(tokens, F.lit(1))
-    label_val = F.col("_label_tok").try_cast("double")
-    feats = F.filter(tokens, lambda t, i: i > 0)
-    pairs = F.transform(feats, lambda t: F.struct(
-        t.rlike(FEATURE_TOKEN).alias("ok"),
-        F.substring_index(t, ":", 1).try_cast("bigint").alias("i"),
-        F.substring_index(t, ":", -1).try_cast("double").alias("v")))
-
-    out = (df.withColumn("_text", text)
-             .withColumn("_tokens", tokens)
-             .withColumn("n_tokens", n_tok.cast("bigint"))
-             .withColumn("_label_tok", label_tok)
-             .withColumn("_pairs", pairs))
-    bad_label = ~F.col("_label_tok").rlike(LABEL_TOKEN) | ~is_finite(label_val)
-    malformed = F.exists("_pairs", lambda p: ~p["ok"])
-    if num_features is None:
-        out_of_range = F.exists("_pairs", lambda p: p["i"].isNull() | (p["i"] < 1))
-    else:
-        out_of_range = F.exists("_pairs", lambda p: p["i"].isNull() | (p["i"] < 1)
-                                | (p["i"] > F.lit(int(num_features))))
-    non_finite = F.exists("_pairs", lambda p: ~is_finite(p["v"]))
-    idx = F.transform("_pairs", lambda p: p["i"])
-    repeated = F.size(F.array_distinct(idx)) < F.size(idx)
-    first_bad = F.try_element_at(F.filter("_tokens", lambda t, i: (i > 0) & ~t.rlike(FEATURE_TOKEN)), F.lit(1))
-    reason = (F.when(bad_label, F.concat(F.lit("unparsable label: "), F.col("_label_tok")))
-               .when(malformed, F.concat(F.lit("malformed feature token: "), first_bad))
-               .when(out_of_range, F.lit("feature index outside 1.." + (str(num_features) if num_features else "max")))
-               .when(non_finite, F.lit("non-finite feature value"))
-               .when(repeated, F.lit("feature index given twice")))
-    blank = F.col("_text").rlike("^" + WHITESPACE + "*$")
-    out = out.withColumn("reason", F.when(F.col("n_tokens") > 0, reason))
-    kind = (F.when(F.col("n_tokens") == 0, F.when(blank, F.lit(BLANK)).otherwise(F.lit(COMMENT)))
-             .when(F.col("reason").isNotNull(), F.lit(REJECTED))
-             .otherwise(F.lit(DATA)))
-    ok = kind == F.lit(DATA)
-    kept = F.filter(F.array_sort(F.transform("_pairs", lambda p: F.struct(p["i"].alias("i"), p["v"].alias("v")))),
-                    lambda p: p["v"] != F.lit(0.0))
-    return (out.withColumn("kind", kind)
-               .withColumn("_kept", kept)
-               .withColumn("label", F.when(ok, label_val))
-               .withColumn("indices", F.when(ok, F.transform("_kept", lambda p: p["i"] - F.lit(1))))
-               .withColumn("values", F.when(ok, F.transform("_kept", lambda p: p["v"])))
-               .drop("_text", "_tokens", "_label_tok", "_pairs", "_kept"))
+    steps = F.array(F.regexp_replace(F.coalesce(F.col(col), F.lit("")), "^" + BOM, ""))
+    for step in (_read_text, _read_tokens, lambda line: _judge(line, num_features), _accept):
+        steps = F.transform(steps, step)
+    kept = [F.col(f"`{c}`") for c in df.columns if c == col or c not in PARSED_COLUMNS]
+    return (df.select(*kept, F.inline(steps))
+              .withColumns({"indices": F.transform("cells", lambda p: p["i"] - F.lit(1)),
+                            "values": F.transform("cells", lambda p: p["v"])}).drop("cells"))
 
 
 def parsed_lines(lines: DataFrame, num_features: int | None = None) -> DataFrame:
@@ -119,9 +126,10 @@ def with_row_id(lines: DataFrame, num_features: int | None = None) -> DataFrame:
     """Accepted lines numbered 0..n−1 in ascending (file_name, line_no).
 
     The numbering depends only on the file names and line numbers, never on how
-    the files were split or read.
+    the files were split or read.  The parsed lines are checkpointed, so the text is
+    parsed once for the keys, the labels and the cells together.
     """
-    ok = parsed_lines(lines, num_features).filter(F.col("kind") == DATA)
+    ok = parsed_lines(lines, num_features).filter(F.col("kind") == DATA).checkpoint()
     return ordered_row_number(ok, ["file_name", "line_no"], "row_id")
 
 
@@ -133,8 +141,8 @@ def load_examples(lines: DataFrame, num_features: int | None = None) -> DataFram
 def file_summary(lines: DataFrame, num_features: int | None = None) -> DataFrame:
     """Per file: physical, data, skipped and rejected line counts, row-id range and stored cells."""
     p = parsed_lines(lines, num_features)
-    ids = with_row_id(lines, num_features).select("line_id", "row_id")
-    p = p.join(ids, "line_id", "left")
+    ids = with_row_id(lines, num_features).select("file_name", "line_no", "row_id")
+    p = p.join(ids, ["file_name", "line_no"], "left")
     is_data = F.col("kind") == DATA
     return p.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -150,7 +158,8 @@ def file_summary(lines: DataFrame, num_features: int | None = None) -> DataFrame
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read sparse-format text files as ``(line_id, file_name, line_no, line)``.
 
-    The text is read with an explicit one-string-column schema.  Line numbers
+    The text is read with an explicit one-string-column schema, and only a line feed
+    ends a line, so a carriage return inside one stays in it.  Line numbers
     come from each input split's row count: lines get increasing ids inside a
     split, the splits of one file are ordered by their byte offset, and a prefix
     sum over the (small) split table turns that into 1-based line numbers that
@@ -158,7 +167,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    raw = (spark.read.schema(LINE_SCHEMA).text(path)
+    raw = (spark.read.schema(LINE_SCHEMA).option("lineSep", "\n").text(path)
                 .select(F.col("value").alias("line"),
                         F.col("_metadata.file_path").alias("file_name"),
                         F.col("_metadata.file_block_start").alias("_split"),
@@ -172,6 +181,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return out.select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "line")
 
 
+def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
+    """Load sparse-format text files below ``path`` as examples, numbered by file name and line.
+
+    Rejected lines are left out; :func:`quarantine` over :func:`read_text_lines` lists them.
+    """
+    return load_examples(read_text_lines(spark, path), num_features)
+
+
 def to_libsvm_line(label: Column, indices: Column, values: Column) -> Column:
     """Render one example as a sparse-format line with 1-based indices.
 

@@ -4,9 +4,11 @@ import math
 import os
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sparsefit.operators import matrix
+from sparsefit.plans import loading
 from sparsefit.sources import libsvm
 
 NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -112,6 +114,38 @@ def test_text_files_read_in_order_across_splits(spark, scratch):
     assert all(r["row_id"] == int(r["label"]) for r in rows)
 
 
+def test_text_files_load_by_path(spark, scratch):
+    # Made-up lines; the carriage return inside the second one is white space, not a line end.
+    os.makedirs(os.path.join(scratch, "lines"))
+    for name, text in (("b", "3 1:1\n"), ("a", "1 2:5\n2 1:1\r2:0.5\nn/a 1:1\n# note\n")):
+        with open(os.path.join(scratch, "lines", name), "w", newline="") as f:
+            f.write(text)
+    rows = libsvm.read_libsvm(spark, os.path.join(scratch, "lines"), 2).orderBy("row_id").collect()
+    assert [tuple(r) for r in rows] == [(0, 1.0, [1], [5.0]), (1, 2.0, [0, 1], [1.0, 0.5]), (2, 3.0, [0], [1.0])]
+
+
+def test_sums_without_row_numbers_match_numpy(spark, small):
+    rows = [p for r in spark.read.parquet(f"{small}/train_lines.parquet").select("line").collect()
+            if (p := plain_parse(r["line"], 20000)) not in (None, "rejected")]
+    norms, products = np.zeros(20000), np.zeros(20000)
+    for label, at, values in rows:
+        norms[at] += np.square(values)
+        products[at] += label * np.array(values)
+    for job, column, want in ((loading.feature_norms, "sq_norm", norms), (loading.residual_products, "product", products)):
+        got = {r["feature_id"]: r[column] for r in job(spark, small).collect()}
+        assert set(got) == {i for _, at, _ in rows for i in at}
+        assert np.allclose([want[i] for i in got], list(got.values()), rtol=1e-12, atol=1e-9)
+    shape = loading.describe_matrix(spark, small).first()
+    assert (shape["n"], shape["cells"]) == (len(rows), sum(len(at) for _, at, _ in rows))
+    assert (shape["stored_features"], shape["max_feature_id"]) == (len(got), max(got))
+
+
+def test_a_line_is_tokenised_once(spark, small):
+    parsed = libsvm.parse_result(spark.read.parquet(f"{small}/train_lines.parquet"), 20000)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_export_round_trip(spark, scratch):
     # Made-up examples, including a featureless one and awkward doubles.
     ex = spark.createDataFrame([(10, 0.1, [0, 4], [1e-7, -2.5]), (11, -3.0, [], []),
