@@ -12,6 +12,7 @@ returned with the original ids.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import time
 
@@ -37,27 +38,58 @@ def dense_index(df: DataFrame, key: str, name: str) -> DataFrame:
     return ranked.join(F.broadcast(starts), "fit_id").select("fit_id", key, (F.col("_rank") - F.col("_start")).alias(name))
 
 
+def drawn_positions(seed: int, rnd: int, block: int, steps: int, size: int) -> np.ndarray:
+    """One block's draws of one round, by the rule of :func:`sparsefit.functions.draw_position`."""
+    digest = lambda step: hashlib.md5(f"{seed}:{rnd}:{block}:{step}".encode()).digest()
+    words = b"".join(digest(step)[:4] for step in range(1, steps + 1))
+    return np.frombuffer(words, ">u4").astype(np.int64) % size
+
+
+def _run_rounds(cells, rounds, steps, seed, r, a, params):
+    """Several rounds of a fit's only block: (features, coefficient changes, rows, residual changes).
+
+    One block has no changes of others to wait for, so its rounds follow each other in the
+    task. Its features are numbered in order, so a drawn position is the feature itself.
+    """
+    start_r, start_a = r, a
+    r, a = r.copy(), a.copy()
+    rows = np.unique(cells.column("row_id").to_numpy())
+    for rnd in rounds:
+        feats = drawn_positions(seed, rnd, 0, steps, len(a))
+        f, da, rr, dr = run_block(cells, _side(rows, r, a, np.arange(1, steps + 1), feats), *params)
+        a[f] += da
+        r[rr] += dr
+    changed = np.flatnonzero(a != start_a)
+    return changed, (a - start_a)[changed], rows, (r - start_r)[rows]
+
+
+def _side(rows, r, a, steps, feats):
+    """The kernel's second input: residuals of the rows, then the draws with their coefficients."""
+    return pa.table({
+        "id": pa.array(np.concatenate([rows, feats]).astype(np.int64)),
+        "value": pa.array(np.concatenate([r[rows], a[feats]]).astype(np.float64)),
+        "step": pa.array(np.concatenate([np.full(rows.size, -1), steps]).astype(np.int64),
+                         mask=np.concatenate([np.ones(rows.size, bool), np.zeros(steps.size, bool)])),
+    })
+
+
 def _block_solver(bc):
     """Grouped-map function: one block's steps with α, r and the draws from the broadcast."""
 
     def solve(key, cells):
         fit_id, block_id = int(key[0].as_py()), int(key[1].as_py())
         st = bc.value
-        seq = st["draws"].get((fit_id, block_id))
-        if seq is None or cells.num_rows == 0:
+        seq, stretch = st["draws"].get((fit_id, block_id)), st["stretches"].get(fit_id)
+        if (seq is None and stretch is None) or cells.num_rows == 0:
             return pa.table({"fit_id": pa.array([], pa.int64()), "kind": pa.array([], pa.string()),
                              "id": pa.array([], pa.int64()), "delta": pa.array([], pa.float64())})
-        lam, eta, sigma, n = st["params"][fit_id]
-        r, a = st["r"][fit_id], st["a"][fit_id]
-        steps, feats = seq
-        rows = np.unique(cells.column("row_id").to_numpy())
-        side = pa.table({
-            "id": pa.array(np.concatenate([rows, feats]).astype(np.int64)),
-            "value": pa.array(np.concatenate([r[rows], a[feats]]).astype(np.float64)),
-            "step": pa.array(np.concatenate([np.full(rows.size, -1), steps]).astype(np.int64),
-                             mask=np.concatenate([np.ones(rows.size, bool), np.zeros(steps.size, bool)])),
-        })
-        f, da, rr, dr = run_block(cells, side, lam, eta, sigma, n)
+        params, r, a = st["params"][fit_id], st["r"][fit_id], st["a"][fit_id]
+        if stretch:
+            f, da, rr, dr = _run_rounds(cells, *stretch, r, a, params)
+        else:
+            steps, feats = seq
+            rows = np.unique(cells.column("row_id").to_numpy())
+            f, da, rr, dr = run_block(cells, _side(rows, r, a, steps, feats), *params)
         k = f.size + rr.size
         return pa.table({"fit_id": pa.array(np.full(k, fit_id, np.int64)),
                          "kind": pa.array(["coef"] * f.size + ["residual"] * rr.size, pa.string()),
@@ -158,8 +190,13 @@ def train_broadcast(spark: SparkSession, entries: DataFrame, labels: DataFrame,
                 dd = dots[dots.fit_id == fid]
                 np.subtract.at(r[fid], dd.row_id.to_numpy(np.int64), dd.d.to_numpy())
 
+    # Fits of one block run all rounds up to their next report at a stretch, unless each round
+    # is to be saved or checked; the tasks draw their features themselves.
+    each_round = state_dir or stop_after is not None or gap_bound
+    alone = [] if each_round else [s.fit_id for s in settings if s.num_blocks == 1]
     draws_path = f"{run_dir}/draws-from-{start_round}"
-    (sample_features(blocks, sdf, None, ["fit_id"], sizes=sizes).filter(F.col("round") > start_round)
+    (sample_features(blocks, sdf.filter(~F.col("fit_id").isin(alone)), None, ["fit_id"], sizes=sizes)
+        .filter(F.col("round") > start_round)
         .join(feats_ix, ["fit_id", "feature_id"])
         .select("fit_id", "round", "block_id", "step", F.col("fi").alias("feature_id"))
         .repartitionByRange(parts, "round", "fit_id", "block_id")
@@ -179,6 +216,7 @@ def train_broadcast(spark: SparkSession, entries: DataFrame, labels: DataFrame,
     stopped, trace_rows = set(), []
     completed, this_call = True, 0
     own = []
+    reached = dict.fromkeys(alone, start_round)
 
     def coef_frame(fids):
         parts_ = []
@@ -199,28 +237,42 @@ def train_broadcast(spark: SparkSession, entries: DataFrame, labels: DataFrame,
         res = spark.createDataFrame(rp, "fit_id bigint, id bigint, value double").withColumn("kind", F.lit("residual"))
         coefs.unionByName(res).write.mode("overwrite").partitionBy("kind").parquet(path)
 
-    for t in range(start_round + 1, max_rounds + 1):
-        active = [s for s in settings if s.rounds >= t and s.fit_id not in stopped]
-        if not active:
-            break
-        if stop_after is not None and this_call >= stop_after:
-            completed = False
-            break
-        tic = time.perf_counter()
-        act = [s.fit_id for s in active]
-        dt = draws.filter((F.col("round") == t) & F.col("fit_id").isin(act)).select(
+    def changes(t, together, stretches):
+        dt = draws.filter((F.col("round") == t) & F.col("fit_id").isin(together)).select(
             "fit_id", "block_id", "step", "feature_id")
         dpd = _to_arrow(dt).to_pandas().sort_values(["fit_id", "block_id", "step"])
         seqs = {(int(k[0]), int(k[1])): (g.step.to_numpy(np.int64), g.feature_id.to_numpy(np.int64))
                 for k, g in dpd.groupby(["fit_id", "block_id"])}
-        bc = spark.sparkContext.broadcast({"draws": seqs, "params": params,
+        act = [*together, *stretches]
+        bc = spark.sparkContext.broadcast({"draws": seqs, "stretches": stretches, "params": params,
                                            "r": {f: r[f] for f in act}, "a": {f: a[f] for f in act}})
         drawn = dt.select("fit_id", "feature_id").distinct()
         left = cells.join(F.broadcast(drawn), ["fit_id", "feature_id"], "left_semi")
+        if stretches:
+            left = left.unionByName(cells.filter(F.col("fit_id").isin(list(stretches))))
         deltas = (left.groupBy("fit_id", "block_id").applyInArrow(_block_solver(bc), DELTA_SCHEMA)
                       .groupBy("fit_id", "kind", "id").agg(F.sum("delta").alias("delta")))
         upd = _to_arrow(deltas).to_pandas()
         bc.unpersist()
+        return upd
+
+    for t in range(start_round + 1, max_rounds + 1):
+        active = [s for s in settings if s.rounds >= t and s.fit_id not in stopped]
+        if not active:
+            break
+        if stop_after is not None and this_call >= stop_after:
+            completed = False
+            break
+        tic = time.perf_counter()
+        stretches = {}
+        for s in active:
+            if reached.get(s.fit_id, t) < t:
+                last_round = min(s.rounds, -(-t // s.eval_every) * s.eval_every) if s.eval_every > 0 else s.rounds
+                stretches[s.fit_id] = (range(t, last_round + 1), s.steps, s.seed)
+                reached[s.fit_id] = last_round
+        together = [s.fit_id for s in active if s.fit_id not in reached]
+        act = together + list(stretches)
+        upd = changes(t, together, stretches) if act else None
         for fid in act:
             u = upd[upd.fit_id == fid]
             c = u[u.kind == "coef"]
@@ -238,7 +290,7 @@ def train_broadcast(spark: SparkSession, entries: DataFrame, labels: DataFrame,
         toc = time.perf_counter()
         for fid in act:
             elapsed[fid] += (toc - tic) * 1000.0
-            done[fid] = t
+        done.update((s.fit_id, t) for s in active)
 
         report = [s for s in active if s.eval_every > 0 and t % s.eval_every == 0]
         checks = [s for s in active if gap_bound and s.fit_id in gap_bound

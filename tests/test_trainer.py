@@ -117,6 +117,18 @@ def test_modes_agree_and_residuals_stay_consistent(spark, small):
     assert max(abs(got[k] - want[k]) for k in got) < 1e-9
 
 
+def test_rounds_of_a_single_block_at_a_stretch_equal_single_rounds(spark, small):
+    entries, labels = derived.embedding_problem(spark.read.parquet(f"{small}/embeddings.parquet"))
+    tables = [t.withColumn("fit_id", F.lit(5).cast("long")) for t in (entries, labels)]
+    settings = [FitSettings(5, 0.01, 0.8, 1, 20, 7, 3, 3)]
+    runs = [train(spark, *tables, settings, mode=mode) for mode in ("broadcast", "table")]
+    coefs, want = [{r["feature_id"]: r["coef"] for r in run.coefficients.collect()} for run in runs]
+    assert coefs == pytest.approx(want, abs=1e-12) and coefs
+    traces = [[(r["round"], r["objective"]) for r in run.trace.orderBy("round").collect()] for run in runs]
+    assert [t for t, _ in traces[0]] == [3, 6]
+    assert np.allclose(traces[0], traces[1], rtol=1e-12)
+
+
 @pytest.mark.parametrize("mode", ["broadcast", "table"])
 def test_resume_equals_uninterrupted(spark, small, scratch, mode):
     p = datasets.dense_problem(spark, small)
