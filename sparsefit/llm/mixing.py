@@ -32,8 +32,10 @@ def text_features() -> list[Column]:
 
 
 def with_features(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column for each feature, and ``_tokens`` (words, between spaces)."""
-    return docs.withColumns(dict(zip(FEATURES, text_features(), strict=True)) | {"_tokens": F.size(F.split(whole_text(), " ")).cast("double")})
+    """``docs`` with a column for each feature, ``_tokens`` (words, between spaces) and ``_draw``, from 0 to 1."""
+    draw = F.pmod(F.xxhash64("doc_id", whole_text()), F.lit(1 << 20)) / (1 << 20)
+    return docs.withColumns(dict(zip(FEATURES, text_features(), strict=True)) | {
+        "_tokens": F.size(F.split(whole_text(), " ")).cast("double"), "_draw": draw})
 
 
 def domain_classifier(features: DataFrame, labelled: DataFrame, domains: int) -> Callable[[DataFrame], DataFrame]:
@@ -94,24 +96,32 @@ def fit_rates(rows: DataFrame, targets: tuple[float, ...], least: float = 0.0) -
     return rate(steps, least)
 
 
-def with_rates(docs: DataFrame, labelled: DataFrame, targets: tuple[float, ...], least: float = 0.0) -> DataFrame:
-    """``docs`` with ``_share``, ``_tokens``, ``_rate``, and ``_copies``, the whole number of times to read each row.
+def fit_mixing(docs: DataFrame, labelled: DataFrame, targets: tuple[float, ...],
+               least: float = 0.0) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Measure every text once and fit the documents' rates to ``targets``.
 
-    A rate's fraction is drawn by a hash of id and text, so that equal runs give equal corpora.
-    A missing text counts as empty; rows without an id are mixed too, but teach no domain.
+    Returns the measured documents (without their texts), and a function that adds to these, or
+    to any ``with_features``, ``_share``, ``_rate`` and ``_copies``, the whole number of times to
+    read each row. A rate's fraction is drawn by a hash of id and text, so that equal runs give
+    equal corpora. A missing text counts as empty; rows without an id are mixed too, but teach
+    no domain.
     """
-    features = with_features(docs).select("doc_id", *FEATURES, "_tokens").checkpoint()
-    classify = domain_classifier(features, labelled, len(targets))
-    fitted = fit_rates(classify(features), targets, least)
-    draw = F.pmod(F.xxhash64("doc_id", whole_text()), F.lit(1 << 20)) / (1 << 20)
-    rows = classify(with_features(docs)).withColumn("_rate", fitted)
-    return rows.withColumn("_copies", (F.floor("_rate") + (draw < F.col("_rate") % 1).cast("int")).cast("int")).drop(*FEATURES)
+    measured = with_features(docs).select("doc_id", *FEATURES, "_tokens", "_draw").checkpoint()
+    classify = domain_classifier(measured, labelled, len(targets))
+    fitted = fit_rates(classify(measured), targets, least)
+
+    def add_rates(rows: DataFrame) -> DataFrame:
+        once_more = (F.col("_draw") < F.col("_rate") % 1).cast("int")
+        return (classify(rows).withColumn("_rate", fitted)
+                .withColumn("_copies", (F.floor("_rate") + once_more).cast("int")).drop(*FEATURES, "_draw"))
+
+    return measured, add_rates
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: tuple[float, ...], least: float = 0.0) -> DataFrame:
     """The documents, each as often as its rate says. With ``least`` = 1 every document stays."""
-    rows = with_rates(docs, labelled, targets, least)
-    return (rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+    _, add_rates = fit_mixing(docs, labelled, targets, least)
+    return (add_rates(with_features(docs)).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
@@ -121,6 +131,7 @@ def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to read each document so that good texts reach their target share of tokens."""
-    rows = with_rates(read(spark, data_dir, "documents"), quality_labels(spark, data_dir), QUALITY_TARGETS)
-    return rows.select("doc_id", F.col("_tokens").cast("long").alias("n_words"), F.col("_share")[1].alias("good_share"),
-                       F.col("_rate").alias("rate"), F.col("_copies").alias("copies"))
+    measured, add_rates = fit_mixing(read(spark, data_dir, "documents"), quality_labels(spark, data_dir), QUALITY_TARGETS)
+    return add_rates(measured).select(
+        "doc_id", F.col("_tokens").cast("long").alias("n_words"), F.col("_share")[1].alias("good_share"),
+        F.col("_rate").alias("rate"), F.col("_copies").alias("copies"))

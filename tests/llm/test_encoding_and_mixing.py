@@ -29,7 +29,8 @@ def test_rates_reach_the_target_shares(spark):
     texts = ["plain words in a row " * (i % 5 + 1) if i % 4 else "LOUD!! WORDS!! " * (i % 5 + 1) for i in range(400)] + [None]
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, domain int")
     docs = documents(spark, texts)
-    rows = mixing.with_rates(docs, labels, (0.5, 0.5)).select("_rate", "_tokens", F.col("_share")[1].alias("good")).collect()
+    measured, add_rates = mixing.fit_mixing(docs, labels, (0.5, 0.5))
+    rows = add_rates(measured).select("_rate", "_tokens", F.col("_share")[1].alias("good")).collect()
     total = sum(r["_rate"] * r["_tokens"] for r in rows)
     assert abs(sum(r["_rate"] * r["_tokens"] * r["good"] for r in rows) / total - 0.5) < 0.01
     mixed = mixing.mix(docs, labels, (0.5, 0.5), least=1.0)
