@@ -36,6 +36,16 @@ def test_near_copies_share_a_class(spark):
     assert [rows[i]["class_id"] for i in range(70, 74)] == [70, 71, 72, 72]
 
 
+def test_near_copies_meet_behind_earlier_pages_of_their_template(spark):
+    rng = random.Random(4)
+    template = words(rng, 200)
+    pages = [" ".join(template + words(rng, 80)) for _ in range(150)]
+    late = [" ".join(template + words(rng, 18)) for _ in range(6)]
+    others = [" ".join(words(rng, 12)) for _ in range(500)]
+    rows = {r["doc_id"]: r["class_id"] for r in near_copies.mark_near_copies(documents(spark, pages + late + others)).collect()}
+    assert {i: c for i, c in rows.items() if c != i} == {i: 150 for i in range(151, 156)}
+
+
 def test_shared_passages_are_found_with_their_places(spark):
     rng = random.Random(3)
     passage = words(rng, 70)
