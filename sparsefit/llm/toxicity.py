@@ -22,6 +22,8 @@ STEM_LENGTHS = range(4, 13)
 #: A word start enters the lexicon when it is this many times as frequent in toxic texts.
 LEAST_LIFT = 8.0
 LEAST_DOCUMENTS = 8
+#: A word start that so many different ordinary words share is no mark; its longer starts and whole words can be.
+ORDINARY_WORDS = 2
 #: Words added to each text's length, so that one word alone doesn't decide on a short text.
 SPARE_WORDS = 20
 NEVER = -10.0
@@ -30,6 +32,7 @@ EXCEPTIONS = ("clown fish", "clownfish", "trash can", "trash bag", "trash bin",
 #: Cyrillic and Greek letters that look like Latin ones, then digits and signs written for letters.
 LOOKALIKES = ("аеорсухіјѕԁһαοερικντυ" "0134578@$€£", "aeopcyxijsdhaoepikvtu" "oieastbasel")
 FOLD = str.maketrans(*LOOKALIKES)
+WORD_END = "."
 NOT_A_WORD = re.compile(r"[^\w]+|_+")
 
 
@@ -38,8 +41,13 @@ def fold(text: str) -> str:
     return " " + NOT_A_WORD.sub(" ", text.lower().translate(FOLD)).strip()
 
 
+def with_ends(words: str) -> str:
+    """Folded words, each but the last followed by a sign that tells whole words from word starts."""
+    return words.replace(" ", WORD_END + " ")
+
+
 def count_stems(docs: DataFrame) -> DataFrame:
-    """How often each word start occurs in toxic and in clean texts.
+    """How often each word start, and each whole word with its end sign, occurs in toxic and in clean texts.
 
     ``docs`` has ``text`` and ``toxic``. Returns ``stem``, ``toxic_uses``, ``toxic_docs``,
     ``clean_uses``; the stem ``""`` stands for all words.
@@ -54,6 +62,8 @@ def count_stems(docs: DataFrame) -> DataFrame:
                     for length in STEM_LENGTHS:
                         if length <= len(word):
                             stems[word[:length]] += n
+                    if len(word) >= STEM_LENGTHS[0]:
+                        stems[word + WORD_END] += n
                 uses[toxic].update(stems)
                 if toxic:
                     docs_with.update(stems.keys())
@@ -66,10 +76,11 @@ def count_stems(docs: DataFrame) -> DataFrame:
 
 
 def learn_lexicon(docs: DataFrame, size: int = LEXICON_SIZE) -> dict[str, float]:
-    """Word starts that mark toxic texts, with the logarithm of how much more frequent they are there.
+    """Word starts and whole words that mark toxic texts, with the logarithm of how much more frequent they are there.
 
-    Longer starts of the same words that are not more frequent in toxic texts get weight 0:
-    being longer, they win over the shorter one and so serve as exceptions.
+    Longer starts and whole words that begin alike but are not more frequent in toxic texts get
+    weight 0: being longer, they win over the shorter one and so serve as exceptions. A start
+    of several such words is left out, as it would begin others too that the texts don't show.
     """
     counts = count_stems(docs).checkpoint()
     whole = counts.where("stem = ''").first()
@@ -78,26 +89,33 @@ def learn_lexicon(docs: DataFrame, size: int = LEXICON_SIZE) -> dict[str, float]
     rate = lambda c, more: (F.col(c) + more) / F.lit(float(whole[c]))
     lift = rate("toxic_uses", 0.5) / rate("clean_uses", 0.5)
     stems = counts.where("stem != ''").withColumn("lift", lift)
-    marks = (stems.where((F.col("lift") >= LEAST_LIFT) & (F.col("toxic_docs") >= LEAST_DOCUMENTS))
-             .orderBy(F.desc(F.col("toxic_docs") * F.log("lift")), "stem").limit(size))
-    return {row["stem"]: math.log(row["lift"]) for row in marks.collect()}
+    starts = F.transform(F.sequence(F.lit(STEM_LENGTHS[0]), F.length("stem") - 1), lambda n: F.substring("stem", F.lit(1), n))
+    ordinary = (stems.where((F.col("lift") <= 1) & (F.length("stem") > STEM_LENGTHS[0]))
+                .select(F.col("stem").alias("longer"), F.explode(starts).alias("stem")))
+    shared = (ordinary.where(F.col("longer").endswith(WORD_END)).groupBy("stem").agg(F.count("*").alias("words"))
+              .where(F.col("words") >= ORDINARY_WORDS))
+    marks = (stems.where((F.col("lift") >= LEAST_LIFT) & (F.col("toxic_docs") >= LEAST_DOCUMENTS)).join(shared, "stem", "left_anti")
+             .orderBy(F.desc(F.col("toxic_docs") * F.log("lift")), "stem").limit(size)).checkpoint()
+    exceptions = ordinary.join(F.broadcast(marks.select("stem")), "stem").select("longer").distinct()
+    return ({row["longer"]: 0.0 for row in exceptions.collect()}
+            | {row["stem"]: math.log(row["lift"]) for row in marks.collect()})
 
 
 class Lexicon:
-    """An Aho-Corasick automaton of weighted word starts and of exception phrases."""
+    """An Aho-Corasick automaton of weighted word starts, whole words and exception phrases."""
 
     def __init__(self, weights: dict[str, float], exceptions: tuple[str, ...] = EXCEPTIONS):
         import ahocorasick
 
         self.automaton = ahocorasick.Automaton()
-        for entry, weight in [*weights.items(), *((fold(phrase)[1:], 0.0) for phrase in exceptions)]:
+        for entry, weight in [*weights.items(), *((with_ends(fold(phrase)[1:]), 0.0) for phrase in exceptions)]:
             self.automaton.add_word(" " + entry, weight)
         self.automaton.make_automaton()
 
     def weight(self, text: str) -> float:
         """Summed weight of the longest entries found in the text, for each of its words."""
         words = fold(text)
-        found = sum(weight for _, weight in self.automaton.iter_long(words))
+        found = sum(weight for _, weight in self.automaton.iter_long(with_ends(words) + WORD_END))
         return found / (words.count(" ") + SPARE_WORDS)
 
 

@@ -36,6 +36,16 @@ def test_held_out_documents_are_told_apart(spark):
     assert [scores[len(texts) + i] >= toxicity.THRESHOLD for i in range(5)] == [False, False, True, False, False]
 
 
+def test_ordinary_words_that_begin_like_an_insult_are_not_toxic(spark):
+    texts, toxic = corpus()
+    for i, label in enumerate(toxic):
+        texts[i] += " pathetic pathetic" if label else [" path", " paths", " worthy", ""][i % 16 // 4] if i % 4 == 1 else ""
+        texts[i] += " worthless worthless" if label else ""
+    weights, _ = model(spark, texts, toxic)
+    lexicon = toxicity.Lexicon(weights)
+    assert [lexicon.weight(word) > 0 for word in ("pathetic", "worthless", "path", "paths", "pathway", "worthy")] == [True] * 2 + [False] * 4
+
+
 def test_exception_phrases_and_longer_entries_win():
     lexicon = toxicity.Lexicon({"clow": 3.0, "clown": 4.0})
     assert lexicon.weight("clown") == 4.0 / (1 + toxicity.SPARE_WORDS)
