@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsefit.llm.tables import read, whole_text
+from sparsefit.llm.token_counts import model_bytes, token_count
 
 #: Shares of all tokens that texts of quality 0 and 1 should have.
 QUALITY_TARGETS = (0.15, 0.85)
@@ -32,10 +33,10 @@ def text_features() -> list[Column]:
 
 
 def with_features(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column for each feature, ``_tokens`` (words, between spaces) and ``_draw``, from 0 to 1."""
+    """``docs`` with a column for each feature, ``_tokens`` (of the model that encodes them) and ``_draw``, from 0 to 1."""
     draw = F.pmod(F.xxhash64("doc_id", whole_text()), F.lit(1 << 20)) / (1 << 20)
     return docs.withColumns(dict(zip(FEATURES, text_features(), strict=True)) | {
-        "_tokens": F.size(F.split(whole_text(), " ")).cast("double"), "_draw": draw})
+        "_tokens": token_count(whole_text(), model_bytes()).cast("double"), "_draw": draw})
 
 
 def domain_classifier(features: DataFrame, labelled: DataFrame, domains: int) -> Callable[[DataFrame], DataFrame]:
@@ -133,5 +134,5 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to read each document so that good texts reach their target share of tokens."""
     measured, add_rates = fit_mixing(read(spark, data_dir, "documents"), quality_labels(spark, data_dir), QUALITY_TARGETS)
     return add_rates(measured).select(
-        "doc_id", F.col("_tokens").cast("long").alias("n_words"), F.col("_share")[1].alias("good_share"),
+        "doc_id", F.col("_tokens").cast("long").alias("n_tokens"), F.col("_share")[1].alias("good_share"),
         F.col("_rate").alias("rate"), F.col("_copies").alias("copies"))

@@ -25,6 +25,12 @@ def test_documents_come_back(spark):
     assert all(rows[i]["round_trip"] and rows[i]["token_ids"] == LIBRARY.encode(text or "") for i, text in enumerate(texts))
 
 
+def test_rates_weigh_texts_by_their_tokens(spark):
+    texts = ["one\ntwo\tthree\n" * 9, "unbroken" * 40, "plain words", "", None]
+    rows = mixing.with_features(documents(spark, texts)).select("doc_id", "_tokens").collect()
+    assert dict(map(tuple, rows)) == {i: len(LIBRARY.encode(text or "")) for i, text in enumerate(texts)}
+
+
 def test_rates_reach_the_target_shares(spark):
     texts = ["plain words in a row " * (i % 5 + 1) if i % 4 else "LOUD!! WORDS!! " * (i % 5 + 1) for i in range(400)] + [None]
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, domain int")
