@@ -15,7 +15,6 @@ HEX_KEY = "(?<![0-9a-f])[0-9a-f]{24,}+"
 #: Any other long run of letters mixed with digits, as keys of unknown services look.
 MIXED_KEY = ("(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
              "[A-Za-z0-9+/_=-]{20,}+")
-LIVE_REPOSITORIES = 3
 
 
 def known_secrets(text: Column) -> Column:
@@ -38,17 +37,17 @@ def ownership(candidates: DataFrame) -> DataFrame:
     return totals(by_owner, "secret", F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
 
 
-def scan_secrets(docs: DataFrame, owner_col: str = "source", repository_col: str = "doc_id",
-                 live_repositories: int = LIVE_REPOSITORIES) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner_col: str = "source", repository_col: str = "doc_id") -> DataFrame:
     """Find secrets in every document and say which are likely live.
 
-    A secret that one owner alone has, in at most ``live_repositories`` repositories, looks
-    live; one that several owners have is a copied example. Known kinds of secret are always
-    reported. Other long keys are added, as kind ``live``, only where they look live.
+    A secret that one owner alone has looks live, in however many repositories; one that
+    several owners have is a copied example. Known kinds of secret are always reported.
+    Other long keys are added, as kind ``live``, only where they look live.
 
     Returns a row for each row of ``docs``: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex``,
     ``known`` and ``added`` (arrays of spans), ``n_live``, ``n_shared`` (secrets of either
-    standing). A missing text counts as empty, and a missing owner or repository as one of its own.
+    standing), and ``repositories``: for each span of both arrays, in the text's order, how many
+    repositories have its secret. A missing text counts as empty, and a missing owner or repository as one of its own.
     """
     text = whole_text()
     known = known_secrets(text)
@@ -60,16 +59,18 @@ def scan_secrets(docs: DataFrame, owner_col: str = "source", repository_col: str
     value = F.when(F.col("span.kind") == "assign", F.regexp_extract("span.value", ASSIGNMENT, 2)).otherwise(F.col("span.value"))
     candidates = (found.select("row", "owner", "repository", F.explode(F.concat("known", "others")).alias("span"))
                   .withColumn("secret", F.sha2(value, 256)))
-    is_live = (F.col("owners") == 1) & (F.col("repositories") <= live_repositories)
-    judged = (candidates.join(ownership(candidates), "secret").withColumn("live", is_live)
+    reported = F.when(F.col("live") | (F.col("span.kind") != "live"), F.struct("span", "repositories"))
+    judged = (candidates.join(ownership(candidates), "secret").withColumn("live", F.col("owners") == 1)
               .groupBy("row").agg(
                   F.array_sort(F.collect_list(F.when(F.col("live") & (F.col("span.kind") == "live"), F.col("span")))).alias("added"),
                   F.count_distinct(F.when(F.col("live"), F.col("secret"))).alias("n_live"),
-                  F.count_distinct(F.when(~F.col("live"), F.col("secret"))).alias("n_shared")))
+                  F.count_distinct(F.when(~F.col("live"), F.col("secret"))).alias("n_shared"),
+                  F.array_sort(F.collect_list(reported))["repositories"].alias("repositories")))
     return found.join(judged, "row", "left").select(
         "doc_id", *[count_kind("known", kind) for kind in ("assign", "access", "hex")], "known",
         F.coalesce("added", F.expr("filter(known, s -> false)")).alias("added"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_shared", F.lit(0)).alias("n_shared"))
+        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_shared", F.lit(0)).alias("n_shared"),
+        F.coalesce("repositories", F.array().cast("array<long>")).alias("repositories"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +78,4 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = scan_secrets(read(spark, data_dir, "documents"))
     return found.select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2(written(F.col("known")), 256).alias("base_sha256"),
-        written(F.array_sort(F.concat("known", "added"))).alias("spans"), "n_live", "n_shared")
+        written(F.array_sort(F.concat("known", "added"))).alias("spans"), "n_live", "n_shared", "repositories")
