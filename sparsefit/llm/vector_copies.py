@@ -110,7 +110,7 @@ def _merge(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 def _met_first(table: np.ndarray, cell: np.ndarray, own: tuple[np.ndarray, np.ndarray], near: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Whether pairs meet in this cell before any other, so that each pair counts once."""
-    visits = [(n.reshape(len(n), TABLES, -1) == o[..., None]).any(axis=2) for n, o in zip(near, own[::-1], strict=True)]
+    visits = [(n.reshape(len(n), TABLES, NEIGHBOURS) == o[..., None]).any(axis=2) for n, o in zip(near, own[::-1], strict=True)]
     first = ((own[0] == own[1]) | visits[0] | visits[1]).argmax(axis=1) == table
     at = np.arange(len(table)), table
     return first & ~(visits[0][at] & visits[1][at] & (cell != np.minimum(own[0][at], own[1][at])))

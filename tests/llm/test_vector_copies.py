@@ -60,6 +60,12 @@ def test_nearly_all_links_at_the_threshold_are_found_and_none_below(spark):
     assert sum(got.values()) >= .93 * sum(links.values()) > 500
 
 
+def test_vectors_that_share_cells_without_being_near(spark):
+    rng = np.random.default_rng(3)
+    apart = {i: row.tolist() for i, row in enumerate(np.linalg.qr(rng.normal(size=(8, 8)))[0])}
+    assert sorted(run(spark, [*apart.items()])) == [(i, 0, i, True) for i in range(8)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [1.0, float("nan")]), (6, [float("inf"), 1.0])]
     rows = run(spark, [*odd, (7, [1e200, 0.0]), (8, [1e-200, 0.0]), (9, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), (10, [-1.0, 0.0]), (10, [-1.0, 0.0])])
