@@ -159,19 +159,20 @@ def compare(rows: pa.Table, least: float) -> pa.Table:
 def near_links(vectors: DataFrame, least: float) -> DataFrame:
     """``a``, ``b`` and ``links`` as :func:`compare` gives them, for vectors with their cells.
 
-    A cell with many vectors is cut into blocks, each of which meets every other in a task.
+    A cell with many vectors is cut into blocks, each of which meets every other in a task. The vectors themselves
+    go only where others share their cell.
     """
     places = F.expr(f"""concat(
         transform(own, (cell, t) -> struct(cast(t AS int) AS table, cell, true AS resident)),
         transform(near, (cell, k) -> struct(cast(k div {NEIGHBOURS} AS int) AS table, cell, false AS resident)))""")
-    placed = vectors.select("*", F.explode(places).alias("place")).select("*", "place.*").drop("place")
+    placed = vectors.select("id", F.explode(places).alias("place")).select("id", "place.*")
     crowded = (totals(placed, "cell", F.count("*").alias("n"), F.max("resident").alias("lived_in")).where("n > 1 AND lived_in")
                .select("cell", "n", F.ceil(F.col("n") / BLOCK).alias("blocks")))
     tasks = (crowded.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) // TASK_ROWS + 1
     block, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     met = (placed.join(crowded, "cell").select("*", block.alias("block"), other.alias("other"))
            .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("n", "blocks", "other"))
-    return (met.groupBy(F.pmod(F.xxhash64("cell", "i", "j"), F.lit(tasks)))
+    return (met.join(vectors, "id").groupBy(F.pmod(F.xxhash64("cell", "i", "j"), F.lit(tasks)))
             .applyInArrow(lambda rows: compare(rows, least), "a long, b long, links long"))
 
 
