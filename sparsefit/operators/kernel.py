@@ -1,114 +1,59 @@
-"""Block-local coordinate descent: the sequential inner loop of one feature block.
+"""Coordinate descent in one block of features, on sums over all rows.
 
-This is the only code that leaves the JVM during training.  It receives, as
-Arrow tables, the stored cells of the features drawn for one block in one
-round, the current residual of every row those features touch, and the draw
-sequence with the current coefficients.  It runs the H coordinate steps in
-order with NumPy and returns the block's coefficient and residual changes.
+The steps of a block need only each drawn feature's product with the residual and the products
+of the drawn features among themselves. Both are summed on the cluster beforehand, so a
+block's task never sees a row, and its size doesn't grow with the number of examples.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
-
 import sys
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-UPDATE_SCHEMA = "fit_id bigint, block_id int, kind string, id bigint, delta double"
-
-_ARROW_SCHEMA = pa.schema([("fit_id", pa.int64()), ("block_id", pa.int32()), ("kind", pa.string()),
-                           ("id", pa.int64()), ("delta", pa.float64())])
-
-
-def run_block(cells: pa.Table, side: pa.Table, lam: float, eta: float, sigma: float, n: float):
-    """Run one block's steps.
-
-    ``cells``: ``feature_id, row_id, value`` of every drawn feature.
-    ``side``: residual rows (``id`` = row id, ``value`` = residual, ``step`` null)
-    and draw rows (``id`` = feature id, ``value`` = its current coefficient,
-    ``step`` = 1-based step number).
-
-    Each step j computes ``z = x_j·v + σ q_j a_j``, sets
-    ``a_j' = sign(z)·max(|z| − nλη, 0)/(σ q_j + nλ(1 − η))`` and updates the
-    block-local residual ``v ← v − σ (a_j' − a_j) x_j``.
-
-    Returns ``(features, coef_deltas, rows, residual_deltas)`` where residual
-    deltas are ``(v − r)/σ``.
-    """
-    drawn = pc.is_valid(side.column("step"))
-    res = side.filter(pc.invert(drawn))
-    drw = side.filter(drawn)
-    rows = res.column("id").to_numpy()
-    r = res.column("value").to_numpy().astype(np.float64)
-    order = np.argsort(rows, kind="stable")
-    rows, r = rows[order], r[order]
-
-    steps = drw.column("step").to_numpy()
-    dfeat = drw.column("id").to_numpy()
-    dalpha = drw.column("value").to_numpy().astype(np.float64)
-    order = np.argsort(steps, kind="stable")
-    dfeat, dalpha = dfeat[order], dalpha[order]
-    feats, first, seq = np.unique(dfeat, return_index=True, return_inverse=True)
-    a0 = dalpha[first]
-
-    cf = cells.column("feature_id").to_numpy()
-    cr = cells.column("row_id").to_numpy()
-    cv = cells.column("value").to_numpy().astype(np.float64)
-    order = np.lexsort((cr, cf))
-    cf, cr, cv = cf[order], cr[order], cv[order]
-    starts = np.searchsorted(cf, feats, "left")
-    ends = np.searchsorted(cf, feats, "right")
-    ridx = np.searchsorted(rows, cr)
-    q = np.array([float(np.dot(cv[s:e], cv[s:e])) for s, e in zip(starts, ends)], dtype=np.float64)
-
-    v = r.copy()
-    a = a0.copy()
-    thr = n * lam * eta
-    ridge = n * lam * (1.0 - eta)
-    for u in seq:
-        s, e = starts[u], ends[u]
-        if s == e:
-            continue
-        idx = ridx[s:e]
-        x = cv[s:e]
-        au = a[u]
-        sq_u = sigma * q[u]
-        z = float(np.dot(x, v[idx])) + sq_u * au
-        az = abs(z)
-        new = 0.0 if az <= thr else math.copysign(az - thr, z) / (sq_u + ridge)
-        diff = new - au
-        if diff != 0.0:
-            v[idx] -= (sigma * diff) * x
-        a[u] = new
-    return feats, (a - a0) + 0.0, rows, (v - r) / sigma + 0.0
-
-
-def make_block_solver(params: dict):
-    """Cogroup function for ``applyInArrow``; ``params[fit_id] = (lam, eta, sigma, n)``."""
-
-    def solve(key, cells: pa.Table, side: pa.Table) -> pa.Table:
-        fit_id = int(key[0].as_py())
-        block_id = int(key[1].as_py())
-        if side.num_rows == 0 or cells.num_rows == 0:
-            return _ARROW_SCHEMA.empty_table()
-        lam, eta, sigma, n = params[fit_id]
-        feats, da, rows, dr = run_block(cells, side, lam, eta, sigma, n)
-        k = len(feats) + len(rows)
-        return pa.table({
-            "fit_id": pa.array(np.full(k, fit_id, dtype=np.int64)),
-            "block_id": pa.array(np.full(k, block_id, dtype=np.int32)),
-            "kind": pa.array(["coef"] * len(feats) + ["residual"] * len(rows), pa.string()),
-            "id": pa.array(np.concatenate([feats.astype(np.int64), rows.astype(np.int64)])),
-            "delta": pa.array(np.concatenate([da, dr]).astype(np.float64)),
-        }, schema=_ARROW_SCHEMA)
 
-    return solve
+def drawn_places(seed: int, rnd: int, block: int, steps: int, size: int) -> np.ndarray:
+    """A block's draws of one round, by the rule of :func:`sparsefit.functions.draw_position`."""
+    start = f"{seed}:{rnd}:{block}:"
+    words = b"".join(hashlib.md5(f"{start}{step}".encode()).digest()[:4] for step in range(1, steps + 1))
+    return np.frombuffer(words, ">u4").astype(np.int64) % size
+
+
+class BlockSums:
+    """The sums of one block: feature ``u`` has the products ``values[start[u]:start[u + 1]]`` with the features ``others[…]``."""
+
+    def __init__(self, size: int, i: np.ndarray, j: np.ndarray, total: np.ndarray):
+        """From the products of pairs ``i`` ≤ ``j`` of ``size`` features."""
+        apart = i != j
+        one, other = np.concatenate([i, j[apart]]), np.concatenate([j, i[apart]])
+        order = np.argsort(one, kind="stable")
+        self.start = np.searchsorted(one[order], np.arange(size + 1))
+        self.others, self.values = other[order], np.concatenate([total, total[apart]])[order]
+        self.norms = np.zeros(size)
+        self.norms[i[~apart]] = total[~apart]
+
+    def descend(self, draws: np.ndarray, products: np.ndarray, coefs: np.ndarray, lam: float, eta: float, sigma: float, n: float) -> None:
+        """Take the drawn coordinate steps in order, changing ``products`` and ``coefs`` in place.
+
+        With ``q`` the feature's squared norm, each step sets its coefficient ``a`` to
+        ``sign(z)·max(|z| − nλη, 0) / (σq + nλ(1 − η))`` where ``z = x·v + σqa``, and the block's
+        own residual ``v`` moves by ``−σ`` times the change.
+        """
+        threshold, ridge = n * lam * eta, n * lam * (1.0 - eta)
+        for u in draws.tolist():
+            scaled = sigma * self.norms[u]
+            if scaled == 0.0:
+                continue
+            old = coefs[u]
+            z = products[u] + scaled * old
+            new = math.copysign(abs(z) - threshold, z) / (scaled + ridge) if abs(z) > threshold else 0.0
+            if new != old:
+                here = slice(self.start[u], self.start[u + 1])
+                products[self.others[here]] -= sigma * (new - old) * self.values[here]
+                coefs[u] = new
 
 
-# Ship this module's functions to Python workers by value, so executors need
-# only NumPy and PyArrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsefit.functions import draw_position, soft_threshold_step
-from sparsefit.operators.kernel import UPDATE_SCHEMA, make_block_solver
+from sparsefit.operators.kernel import BlockSums
 
-# Above this many drawn features per round the drawn-feature set is joined by
-# shuffle instead of being broadcast to every task.
-BROADCAST_DRAWS_LIMIT = 2_000_000
+#: What a row of a block's sums holds: a drawn step, a product with the residual, or one of two features.
+DRAW, PRODUCT, PAIR = 0, 1, 2
 
 
 def block_sizes(blocks: DataFrame, by: list[str] = ()) -> DataFrame:
@@ -46,40 +47,58 @@ def sample_features(blocks: DataFrame, settings: DataFrame, rounds, by: list[str
                  .select(*by, F.col("round").cast("int").alias("round"), "block_id", "step", "feature_id"))
 
 
-def solve_blocks(cells: DataFrame, draws: DataFrame, coefficients: DataFrame, residuals: DataFrame,
-                 params: dict, draw_bound: int | None = None) -> DataFrame:
+def _block_changes(params: dict):
+    """Grouped-map function: one block's steps on its sums."""
+    def run(rows: pa.Table) -> pa.Table:
+        fit_id, block_id = rows["fit_id"][0].as_py(), rows["block_id"][0].as_py()
+        kind, i, j, total = (rows[c].to_numpy() for c in ("kind", "i", "j", "total"))
+        draws = kind == DRAW
+        order = np.argsort(i[draws])
+        features, first, sequence = np.unique(j[draws][order], return_index=True, return_inverse=True)
+        coefs = total[draws][order][first]
+        place = lambda ids: np.searchsorted(features, ids)
+        products = np.zeros(len(features))
+        products[place(i[kind == PRODUCT])] = total[kind == PRODUCT]
+        pairs = kind == PAIR
+        start = coefs.copy()
+        BlockSums(len(features), place(i[pairs]), place(j[pairs]), total[pairs]).descend(sequence, products, coefs, *params[fit_id])
+        size = len(features)
+        return pa.table({"fit_id": np.full(size, fit_id), "block_id": np.full(size, block_id, np.int32),
+                         "feature_id": features, "delta": coefs - start + 0.0})
+    return run
+
+
+def solve_blocks(cells: DataFrame, draws: DataFrame, coefficients: DataFrame, residuals: DataFrame, params: dict) -> DataFrame:
     """Run every block's steps for one round and return the ``updates`` table.
 
-    ``cells``: ``fit_id, block_id, feature_id, row_id, value`` (ideally cached and
-    partitioned by ``fit_id, block_id``, so it is never reshuffled).
-    ``draws``: ``fit_id, block_id, step, feature_id``.  ``coefficients``:
-    ``fit_id, feature_id, coef``.  ``residuals``: ``fit_id, row_id, residual``.
-    ``params[fit_id] = (lam, eta, sigma, n)``.
+    ``cells``: ``fit_id, block_id, feature_id, row_id, value``. ``draws``: ``fit_id, block_id,
+    step, feature_id``. ``coefficients``: ``fit_id, feature_id, coef``. ``residuals``: ``fit_id,
+    row_id, residual``. ``params[fit_id] = (lam, eta, sigma, n)``.
 
-    Only the cells of drawn features enter the Python kernel, and only the
-    residuals of the rows they touch.  Output: ``fit_id, block_id, kind, id,
-    delta`` with kind ``coef`` (one row per distinct drawn feature) or
-    ``residual`` (one row per touched row).
+    The drawn features' products with the residual and with each other are summed first. A
+    block's task gets these sums alone, and its changes then meet the cells again, so a feature
+    that stands in every row is dealt over all tasks. Output: ``fit_id, block_id, kind, id,
+    delta`` with kind ``coef`` (one row per distinct drawn feature) or ``residual`` (one row per
+    row that these features touch).
     """
-    drawn = draws.select("fit_id", "feature_id").distinct()
-    if draw_bound is not None and draw_bound <= BROADCAST_DRAWS_LIMIT:
-        drawn = F.broadcast(drawn)
-    cells_t = cells.join(drawn, ["fit_id", "feature_id"], "left_semi")
-    touched = cells_t.select("fit_id", "block_id", "row_id").distinct()
-    slice_ = (touched.join(residuals.select("fit_id", "row_id", "residual"), ["fit_id", "row_id"])
-                     .select("fit_id", "block_id", F.col("row_id").alias("id"),
-                             F.col("residual").alias("value"), F.lit(None).cast("bigint").alias("step")))
-    draw_rows = (draws.join(coefficients.select("fit_id", "feature_id", "coef"), ["fit_id", "feature_id"], "left")
-                      .select("fit_id", "block_id", F.col("feature_id").alias("id"),
-                              F.coalesce(F.col("coef"), F.lit(0.0)).alias("value"),
-                              F.col("step").cast("bigint").alias("step")))
-    side = slice_.unionByName(draw_rows)
-    # Fresh attributes on both sides: the two inputs share lineage with ``cells``.
-    side = side.select(*[F.col(c).alias(c) for c in side.columns])
-    left = cells_t.select(*[F.col(c).alias(c) for c in ("fit_id", "block_id", "feature_id", "row_id", "value")])
-    return (left.groupBy("fit_id", "block_id")
-                .cogroup(side.groupBy("fit_id", "block_id"))
-                .applyInArrow(make_block_solver(params), UPDATE_SCHEMA))
+    key = ["fit_id", "block_id"]
+    drawn = cells.join(draws.select("fit_id", "feature_id").distinct(), ["fit_id", "feature_id"], "left_semi")
+    sums = lambda kind, i, j, total: (F.lit(kind).alias("kind"), F.col(i).alias("i"), F.col(j).alias("j"), total.alias("total"))
+    products = (drawn.join(residuals.select("fit_id", "row_id", "residual"), ["fit_id", "row_id"])
+                .groupBy(*key, "feature_id").agg(F.sum(F.col("value") * F.col("residual")).alias("t"))
+                .select(*key, *sums(PRODUCT, "feature_id", "feature_id", F.col("t"))))
+    other = drawn.select(*key, "row_id", F.col("feature_id").alias("other_id"), F.col("value").alias("other"))
+    pairs = (drawn.join(other, [*key, "row_id"]).where("feature_id <= other_id")
+             .groupBy(*key, "feature_id", "other_id").agg(F.sum(F.col("value") * F.col("other")).alias("t"))
+             .select(*key, *sums(PAIR, "feature_id", "other_id", F.col("t"))))
+    steps = (draws.select(*key, "step", "feature_id").join(coefficients.select("fit_id", "feature_id", "coef"), ["fit_id", "feature_id"], "left")
+             .select(*key, *sums(DRAW, "step", "feature_id", F.coalesce("coef", F.lit(0.0)))))
+    changes = (steps.unionByName(products).unionByName(pairs).groupBy(*key)
+               .applyInArrow(_block_changes(params), "fit_id bigint, block_id int, feature_id bigint, delta double").checkpoint())
+    touched = (drawn.join(changes, [*key, "feature_id"]).groupBy(*key, "row_id")
+               .agg((F.lit(0.0) - F.sum(F.col("value") * F.col("delta"))).alias("delta"))
+               .select(*key, F.lit("residual").alias("kind"), F.col("row_id").alias("id"), "delta"))
+    return changes.select(*key, F.lit("coef").alias("kind"), F.col("feature_id").alias("id"), "delta").unionByName(touched)
 
 
 def merge_updates(coefficients: DataFrame, residuals: DataFrame, updates: DataFrame,

@@ -31,6 +31,12 @@ class Problem:
     entries: DataFrame
     labels: DataFrame
     width: int
+    rows: DataFrame | None = None
+
+    @property
+    def examples(self) -> DataFrame:
+        """The same as labelled sparse rows, without a shuffle where the data come as such."""
+        return self.rows if self.rows is not None else matrix.to_examples(self.entries, self.labels)
 
 
 def lines_examples(lines: DataFrame, width: int = LINES_WIDTH) -> DataFrame:
@@ -40,7 +46,7 @@ def lines_examples(lines: DataFrame, width: int = LINES_WIDTH) -> DataFrame:
 def lines_problem(spark: SparkSession, data_dir: str, table: str = "train_lines",
                   width: int = LINES_WIDTH) -> Problem:
     ex = lines_examples(read_table(spark, data_dir, table), width)
-    return Problem(matrix.to_entries(ex), matrix.to_labels(ex), width)
+    return Problem(matrix.to_entries(ex), matrix.to_labels(ex), width, ex.select("row_id", "label", "indices", "values"))
 
 
 def cells_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 >>> model = fit_lasso(spark, entries, labels, lam=0.01, num_blocks=8, local_fraction=0.05, rounds=20)
 >>> model.coefficients   # feature_id, coef (non-zero only)
->>> model.trace          # round, elapsed_ms, objective, test_rmse
+>>> model.trace          # round, run, elapsed_ms, objective, test_rmse
 
 ``entries`` is ``row_id, feature_id, value`` and ``labels`` is ``row_id, label``
 (every training row).  Row ids only need to be unique.
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparsefit.operators.matrix import to_examples
 from sparsefit.plans.trainer import FitResult, FitSettings, steps_per_block, train
 
 
@@ -30,10 +31,6 @@ class Model:
     result: FitResult
 
 
-def _tag(df: DataFrame | None) -> DataFrame | None:
-    return None if df is None else df.withColumn("fit_id", F.lit(0).cast("bigint"))
-
-
 def width_of(entries: DataFrame, num_features: int | None) -> int:
     """Declared width, or the largest stored feature_id + 1."""
     if num_features is not None:
@@ -42,25 +39,30 @@ def width_of(entries: DataFrame, num_features: int | None) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def fit_elastic_net(spark: SparkSession, entries: DataFrame, labels: DataFrame, lam: float = 0.01,
-                    eta: float = 1.0, num_blocks: int = 1, local_fraction: float = 1.0, rounds: int = 200,
-                    seed: int = 0, num_features: int | None = None, eval_every: int = 10,
-                    test_entries: DataFrame | None = None, test_labels: DataFrame | None = None,
-                    init_coefficients: DataFrame | None = None, gap_tolerance: float | None = None,
-                    state_dir: str | None = None, stop_after: int | None = None, gap_every: int = 1,
-                    mode: str = "auto") -> Model:
+def fit_examples(spark: SparkSession, examples: DataFrame, lam: float = 0.01, eta: float = 1.0, num_blocks: int = 1,
+                 local_fraction: float = 1.0, rounds: int = 200, seed: int = 0, num_features: int | None = None,
+                 eval_every: int = 10, test: DataFrame | None = None, init_coefficients: DataFrame | None = None,
+                 gap_tolerance: float | None = None, state_dir: str | None = None, stop_after: int | None = None,
+                 gap_every: int = 1, after: int = 0) -> Model:
     """Least squares with penalty ``λ(η‖α‖₁ + (1 − η)/2‖α‖²)`` by T rounds of block coordinate descent.
 
-    ``gap_tolerance`` stops early once the duality gap is at most that value.
+    ``examples`` and ``test`` are labelled sparse rows (``row_id, label, indices, values``).
+    ``gap_tolerance`` stops early once the duality gap is at most that value. See
+    :func:`sparsefit.plans.trainer.train` for the other arguments.
     """
-    d = width_of(entries, num_features)
-    h = steps_per_block(local_fraction, d, num_blocks) if d > 0 and num_blocks >= 1 else 1
+    d = num_features if num_features is not None else 1 + (examples.agg(F.max(F.array_max("indices"))).first()[0] or 0)
+    h = steps_per_block(local_fraction, d, num_blocks) if num_blocks >= 1 else 1
     s = FitSettings(0, lam, eta, num_blocks, h, rounds, seed, eval_every)
-    res = train(spark, _tag(entries), _tag(labels), [s], _tag(test_entries), _tag(test_labels),
-                _tag(init_coefficients), None if gap_tolerance is None else {0: gap_tolerance},
-                state_dir, stop_after, gap_every, mode)
-    return Model(res.coefficients.select("feature_id", "coef"),
-                 res.trace.select("round", "elapsed_ms", "objective", "test_rmse"), s, d, res.rounds[0], res)
+    init = None if init_coefficients is None else init_coefficients.select(F.lit(0).cast("bigint").alias("fit_id"), "feature_id", "coef")
+    res = train(spark, examples, [s], test, init, None if gap_tolerance is None else {0: gap_tolerance}, state_dir, stop_after, gap_every, after)
+    return Model(res.coefficients.select("feature_id", "coef"), res.trace.drop("fit_id"), s, d, res.rounds[0], res)
+
+
+def fit_elastic_net(spark: SparkSession, entries: DataFrame, labels: DataFrame, lam: float = 0.01, eta: float = 1.0,
+                    test_entries: DataFrame | None = None, test_labels: DataFrame | None = None, **kw) -> Model:
+    """:func:`fit_examples` on a matrix in long form: stored cells and the labels of all rows."""
+    test = None if test_labels is None else to_examples(test_entries, test_labels)
+    return fit_examples(spark, to_examples(entries, labels), lam=lam, eta=eta, test=test, **kw)
 
 
 def fit_lasso(spark: SparkSession, entries: DataFrame, labels: DataFrame, lam: float = 0.01, **kw) -> Model:

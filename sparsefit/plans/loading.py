@@ -193,7 +193,7 @@ def _round_one(spark, data_dir, num_blocks=4, local_fraction=0.1, lam=0.001, eta
     resid = labels.select("fit_id", "row_id", F.col("label").alias("residual"))
     coefs = spark.createDataFrame([], "fit_id bigint, feature_id bigint, coef double")
     params = {0: (lam, eta, float(num_blocks), float(n))}
-    updates = solve(cells, draws, coefs, resid, params, num_blocks * h)
+    updates = solve(cells, draws, coefs, resid, params)
     return p, blocks, labels, resid, coefs, updates
 
 

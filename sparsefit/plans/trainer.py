@@ -1,43 +1,33 @@
-"""Distributed training loop: T rounds of block-local coordinate descent for one or many fits.
+"""Distributed training: T rounds of block-local coordinate descent for one or many fits.
 
-State lives in two DataFrames, never on the driver:
+The matrix is packed once and stays where it is. Each round is one Spark job: a pass over the
+matrix sums every drawn feature's product with the residual, and one task per feature block
+takes the coordinate steps on these sums. All blocks' changes are added.
 
-* ``coefficients`` — ``fit_id, feature_id, coef`` (non-zero coefficients only)
-* ``residuals``    — ``fit_id, row_id, residual`` (one row per training row)
-
-Each round is one Spark job: draw the features of every block, keep only their
-cells (the cached matrix is partitioned by ``fit_id, block_id`` and is never
-reshuffled), send the residuals of the touched rows to the blocks, run the
-block kernel, and add all blocks' changes back with aggregations and joins.
-Many fits (settings grids, folds, penalty paths) share the same jobs, keyed by
-``fit_id``.  Lineage is cut by writing the state to the shared checkpoint
-folder, which also makes a stopped run resumable.
+What grows with the examples never leaves the cluster. The Spark driver holds each fit's
+coefficients, one number for each stored feature. Fits of one data set share its matrix,
+and every row says which of them use it.
 """
 
 from __future__ import annotations
 
+import json
 import math
-import os
 import time
-import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsefit import session
-from sparsefit.operators import matrix
-from sparsefit.operators.kernel import UPDATE_SCHEMA, make_block_solver
-from sparsefit.operators.solver import BROADCAST_DRAWS_LIMIT, block_sizes, sample_features
+from sparsefit.operators import packed
+from sparsefit.operators.kernel import BlockSums, drawn_places
 
 COEF_SCHEMA = "fit_id bigint, feature_id bigint, coef double"
-TRACE_SCHEMA = "fit_id bigint, round int, elapsed_ms double, objective double, test_rmse double"
-PERSIST = StorageLevel.MEMORY_AND_DISK
-
-# Largest total state (Σ over fits of rows + stored features, in doubles) that
-# is shipped to the blocks as a broadcast variable; larger states stay in tables.
-BROADCAST_STATE_LIMIT = 4_000_000
+TRACE_SCHEMA = "fit_id bigint, round int, run int, elapsed_ms double, objective double, test_rmse double"
 
 
 def steps_per_block(local_fraction: float, num_features: int, num_blocks: int) -> int:
@@ -76,362 +66,321 @@ class FitSettings:
 @dataclass
 class FitResult:
     coefficients: DataFrame
-    residuals: DataFrame
     trace: DataFrame
     rounds: dict = field(default_factory=dict)
     completed: bool = True
-    state_dir: str | None = None
-
-
-def _validate(settings: list[FitSettings], n_rows: dict) -> None:
-    if not settings:
-        raise ValueError("no fits to run")
-    ids = [s.fit_id for s in settings]
-    if len(set(ids)) != len(ids):
-        raise ValueError("fit ids must be unique")
-    for s in settings:
-        bad = s.problems()
-        if bad:
-            raise ValueError(f"invalid settings for fit {s.fit_id}: " + "; ".join(bad))
-        if n_rows.get(s.fit_id, 0) < 1:
-            raise ValueError(f"fit {s.fit_id} has no training rows")
-
-
-STATE_SCHEMA = "fit_id bigint, id bigint, value double, kind string"
-
-
-def _materialize(*dfs: DataFrame) -> None:
-    cols = [df.select(F.lit(1).alias("_x")) for df in dfs]
-    u = cols[0]
-    for c in cols[1:]:
-        u = u.unionByName(c)
-    u.count()
-
-
-class _Views:
-    """Session-unique temporary view names for one training call."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.tag = uuid.uuid4().hex[:12]
-        self.names: list[str] = []
-
-    def name(self, base: str) -> str:
-        return f"_sf_{base}_{self.tag}"
-
-    def put(self, base: str, df: DataFrame) -> str:
-        n = self.name(base)
-        df.createOrReplaceTempView(n)
-        if n not in self.names:
-            self.names.append(n)
-        return n
-
-    def sql(self, text: str, **views) -> DataFrame:
-        return self.spark.sql(text.format(**{k: self.name(v) for k, v in views.items()}))
+    #: By fit: the last duality gap that was taken, the error over the test rows, and the training rows.
+    gaps: dict = field(default_factory=dict)
+    test_rmse: dict = field(default_factory=dict)
+    train_rows: dict = field(default_factory=dict)
 
-    def drop(self) -> None:
-        for n in self.names:
-            self.spark.catalog.dropTempView(n)
 
-
-def _state_views(v: _Views, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Expose a saved state table as the ``coefs`` and ``resid`` views."""
-    v.put("state", state)
-    coefs = v.sql("SELECT fit_id, id AS feature_id, value AS coef FROM {s} WHERE kind = 'coef'", s="state")
-    resid = v.sql("SELECT fit_id, id AS row_id, value AS residual FROM {s} WHERE kind = 'residual'", s="state")
-    v.put("coefs", coefs)
-    v.put("resid", resid)
-    return coefs, resid
+@dataclass
+class Fit:
+    """One fit while it trains: its coefficients by feature, and the places of its stored features by block."""
+
+    settings: FitSettings
+    n: int
+    used: np.ndarray  # for each kind of row, whether the fit uses it
+    blocks: dict[int, np.ndarray]
+    coefs: np.ndarray
+    unseen: dict[int, float]  # starting coefficients of features without cells never change
+    done: int = 0
+    elapsed_ms: float = 0.0
+    stopped: bool = False
+
+    def draws(self, rnd: int, block: int) -> np.ndarray:
+        s = self.settings
+        return drawn_places(s.seed, rnd, block, s.steps, len(self.blocks[block]))
+
+    def drawn_in(self, rounds: range, block: int) -> np.ndarray:
+        """Which of a block's features are drawn in these rounds; all, where that is as good as sure."""
+        size = len(self.blocks[block])
+        if self.settings.steps * len(rounds) > 4 * size:
+            return np.arange(size)
+        return np.unique(np.concatenate([np.empty(0, np.int64), *[self.draws(rnd, block) for rnd in rounds]]))
+
+    def penalty(self) -> float:
+        coefs = np.concatenate([self.coefs, [*self.unseen.values()]])
+        s = self.settings
+        return s.lam * (s.eta * np.abs(coefs).sum() + (1 - s.eta) / 2 * coefs @ coefs)
+
+
+class Matrix:
+    """The packed examples with their stored features, shared by all fits."""
+
+    def __init__(self, spark: SparkSession, examples: DataFrame, fit_ids: list[int], folder: str):
+        columns = ["row_id", "label", "indices", "values"]
+        fits = F.col("fits") if "fits" in examples.columns else F.array(*[F.lit(i).cast("bigint") for i in sorted(fit_ids)])
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        examples = self._saved(spark, examples.select(*columns, fits.alias("fits")), f"{folder}/examples")
+        counts = examples.groupBy("fits").agg(F.count("*").alias("n")).collect()
+        self.members = [row["fits"] or [] for row in counts]
+        self.counts = [row["n"] for row in counts]
+        kinds = F.coalesce(*[F.when(F.col("fits").eqNullSafe(F.lit(row["fits"]).cast("array<bigint>")), F.lit(i))
+                             for i, row in enumerate(counts)], F.lit(0))
+        stored = examples.select(kinds.alias("kind"), F.explode("indices").alias("feature_id")).distinct().toArrow()
+        kind, ids = stored["kind"].to_numpy(), stored["feature_id"].to_numpy()
+        self.feature_ids = np.unique(ids)
+        place = np.searchsorted(self.feature_ids, ids)
+        self.stored = [np.sort(place[kind == i]) for i in range(len(counts))]
+        self.packed = self._saved(spark, packed.pack(examples, self.feature_ids, kinds, parts), f"{folder}/packed").persist()
+
+    @staticmethod
+    def _saved(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+        rows.write.parquet(session.own(path))
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def fit(self, settings: FitSettings, start: dict[int, float]) -> Fit:
+        """A fit before its first round, with the coefficients ``start`` by feature id."""
+        used = np.array([settings.fit_id in fits for fits in self.members], bool)
+        n = sum(count for count, own in zip(self.counts, used, strict=True) if own)
+        problems = settings.problems() + ([] if n else ["no training rows"])
+        if problems:
+            raise ValueError(f"fit {settings.fit_id}: " + "; ".join(problems))
+        features = np.unique(np.concatenate([np.empty(0, np.int64), *[s for s, own in zip(self.stored, used, strict=True) if own]]))
+        of_block = self.feature_ids[features] % settings.num_blocks
+        blocks = {int(b): features[of_block == b] for b in np.unique(of_block)}
+        coefs, unseen, own = np.zeros(len(self.feature_ids)), {}, set(self.feature_ids[features].tolist())
+        for feature_id, coef in start.items():
+            if feature_id in own:
+                coefs[np.searchsorted(self.feature_ids, feature_id)] = coef
+            elif coef:
+                unseen[feature_id] = coef
+        return Fit(settings, n, used, blocks, coefs, unseen)
+
+
+def block_sums(spark: SparkSession, matrix: Matrix, fits: list[Fit], after: int) -> DataFrame:
+    """For each fit and block, the products of the features that the coming rounds draw; kept by block."""
+    drawn, of_fit = {}, []
+    for fit in fits:
+        k = fit.settings.num_blocks
+        marked = drawn.setdefault(k, np.zeros(len(matrix.feature_ids), bool))
+        for block, features in fit.blocks.items():
+            marked[features[fit.drawn_in(range(after + 1, fit.settings.rounds + 1), block)]] = True
+        of_fit += [(fit.settings.fit_id, k, int(kind)) for kind in np.flatnonzero(fit.used)]
+    users = spark.createDataFrame(of_fit, "fit_id long, num_blocks int, member int")  # a row for each fit and kind of row
+    ids = pa.table({"i": np.arange(len(matrix.feature_ids), dtype=np.int32), "feature_id": matrix.feature_ids})
+    block = F.pmod("feature_id", "num_blocks").cast("int").alias("block_id")
+    return (packed.feature_products(matrix.packed, matrix.feature_ids, drawn).join(F.broadcast(users), ["num_blocks", "member"])
+            .join(spark.createDataFrame(ids), "i").groupBy("fit_id", block, "i", "j").agg(F.sum("total").alias("total"))
+            .repartition("fit_id", "block_id").persist())
+
+
+def solve_round(matrix: Matrix, sums: DataFrame, fits: list[Fit], rounds: dict[int, range]) -> None:
+    """Run the given rounds of each fit and add all blocks' changes to its coefficients.
+
+    Several rounds at a time are possible for a fit of one block, which has no others to wait for.
+    """
+    by_id = {fit.settings.fit_id: fit for fit in fits}
+    wanted = {}
+    for fit_id, fit in by_id.items():
+        found = [features[fit.drawn_in(rounds[fit_id], block)] for block, features in fit.blocks.items()]
+        blocks = np.repeat([*fit.blocks], [len(f) for f in found])
+        wanted[fit_id] = np.concatenate([np.empty(0, np.int64), *found]), blocks
+    products = packed.residual_sums(matrix.packed, {i: (fit.coefs, fit.used) for i, fit in by_id.items()}, wanted)
+    shared = sums.sparkSession.sparkContext.broadcast((by_id, rounds))
+
+    def steps(key: tuple, pairs: pa.Table, products: pa.Table) -> pa.Table:
+        fits, rounds = shared.value
+        fit_id, block = (k.as_py() for k in key)
+        if not products.num_rows:
+            return pa.table({"fit_id": pa.array([], pa.int64()), "feature": pa.array([], pa.int32()), "coef": pa.array([], pa.float64())})
+        fit, s = fits[fit_id], fits[fit_id].settings
+        features = fit.blocks[block]
+        place = lambda column: np.searchsorted(features, column.to_numpy())
+        block_sums = BlockSums(len(features), place(pairs["i"]), place(pairs["j"]), pairs["total"].to_numpy())
+        current, coefs = np.zeros(len(features)), fit.coefs[features]
+        current[place(products["feature"])] = products["total"].to_numpy()
+        for rnd in rounds[fit_id]:
+            block_sums.descend(fit.draws(rnd, block), current, coefs, s.lam, s.eta, float(s.num_blocks), float(fit.n))
+        changed = coefs != fit.coefs[features]
+        return pa.table({"fit_id": np.full(changed.sum(), fit_id), "feature": features[changed].astype(np.int32), "coef": coefs[changed]})
+
+    changes = (sums.groupBy("fit_id", "block_id").cogroup(products.where("block_id >= 0").groupBy("fit_id", "block_id"))
+               .applyInArrow(steps, "fit_id long, feature int, coef double")).toArrow()
+    for fit_id, fit in by_id.items():
+        own = changes.filter(pc.equal(changes["fit_id"], fit_id))
+        fit.coefs[own["feature"].to_numpy()] = own["coef"].to_numpy()
+        fit.done = rounds[fit_id][-1]
+
+
+def measure(matrix: Matrix, fits: list[Fit], gap: bool = False) -> dict[int, dict]:
+    """Each fit's squared error over its rows and its objective, and its duality gap if wanted."""
+    none = np.empty(0, np.int64)
+    every = lambda fit: np.concatenate([none, *fit.blocks.values()]) if gap else none
+    wanted = {fit.settings.fit_id: (every(fit), np.zeros(len(every(fit)), np.int64)) for fit in fits}
+    found = packed.residual_sums(matrix.packed, {f.settings.fit_id: (f.coefs, f.used) for f in fits}, wanted).toArrow()
+    out = {}
+    for fit in fits:
+        s, own = fit.settings, found.filter(pc.equal(found["fit_id"], fit.settings.fit_id))
+        total = dict(zip(own["feature"].to_pylist(), own["total"].to_pylist(), strict=True))
+        squares, fitted = total.pop(-1, 0.0), total.pop(-2, 0.0)
+        out[s.fit_id] = {"squares": squares, "objective": squares / (2 * fit.n) + fit.penalty()}
+        if gap:
+            g = np.abs([*total.values(), 0.0]) / fit.n
+            if s.eta < 1:  # the dual of a penalty with a squared part needs no scaling
+                excess = np.maximum(g - s.lam * s.eta, 0)
+                dual = fitted / fit.n - squares / (2 * fit.n) - excess @ excess / (2 * s.lam * (1 - s.eta))
+            else:
+                scale = min(1.0, s.lam / g.max()) if g.max() else 1.0
+                dual = scale * fitted / fit.n - scale**2 * squares / (2 * fit.n)
+            out[s.fit_id]["gap"] = out[s.fit_id]["objective"] - dual
+    return out
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(path)
+def coefficient_table(spark: SparkSession, matrix: Matrix, fits: list[Fit]) -> DataFrame:
+    """``fit_id``, ``feature_id``, ``coef`` of all coefficients that aren't 0."""
+    ids, features, coefs = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+    for fit in fits:
+        kept = np.flatnonzero(fit.coefs)
+        features += [matrix.feature_ids[kept], np.array([*fit.unseen], np.int64)]
+        coefs += [fit.coefs[kept], np.array([*fit.unseen.values()], float)]
+        ids.append(np.full(len(kept) + len(fit.unseen), fit.settings.fit_id))
+    table = pa.table({"fit_id": np.concatenate(ids), "feature_id": np.concatenate(features), "coef": np.concatenate(coefs)})
+    return spark.createDataFrame(table, COEF_SCHEMA)
 
 
-# Inputs of the block kernel for one round: the cells of drawn features, and
-# the residuals of the rows they touch together with the draw sequence.
-_LEFT_SQL = """
-SELECT {hint} c.fit_id, c.block_id, c.feature_id, c.row_id, c.value
-FROM {cells} c LEFT SEMI JOIN (
-  SELECT DISTINCT fit_id, feature_id FROM {draws} WHERE round = {t}) d
-ON c.fit_id = d.fit_id AND c.feature_id = d.feature_id
-"""
+class State:
+    """What a stopped run needs to go on: a folder for each of the last rounds, and one for each report.
 
-_SIDE_SQL = """
-WITH drawn AS (SELECT DISTINCT fit_id, feature_id FROM {draws} WHERE round = {t}),
-touched AS (
-  SELECT {hint} DISTINCT c.fit_id, c.block_id, c.row_id
-  FROM {cells} c LEFT SEMI JOIN drawn d
-  ON c.fit_id = d.fit_id AND c.feature_id = d.feature_id)
-SELECT t.fit_id, t.block_id, t.row_id AS id, r.residual AS value, CAST(NULL AS BIGINT) AS step
-FROM touched t JOIN {resid} r ON t.fit_id = r.fit_id AND t.row_id = r.row_id
-UNION ALL
-SELECT d.fit_id, d.block_id, d.feature_id AS id, coalesce(k.coef, 0.0) AS value, d.step
-FROM {draws} d LEFT JOIN {coefs} k ON d.fit_id = k.fit_id AND d.feature_id = k.feature_id
-WHERE d.round = {t}
-"""
+    A round counts as saved once its ``_saved`` file is there, which is written last.
+    """
 
-# Adds (never averages) all blocks' changes; coefficients that become 0 are dropped.
-_MERGE_SQL = """
-SELECT fit_id, feature_id AS id, coef AS value, 'coef' AS kind FROM (
-  SELECT coalesce(k.fit_id, u.fit_id) AS fit_id, coalesce(k.feature_id, u.id) AS feature_id,
-         coalesce(k.coef, 0.0) + coalesce(u.d, 0.0) AS coef
-  FROM {coefs} k FULL OUTER JOIN (
-    SELECT fit_id, id, sum(delta) AS d FROM {updates} WHERE kind = 'coef' GROUP BY fit_id, id) u
-  ON k.fit_id = u.fit_id AND k.feature_id = u.id)
-WHERE coef != 0.0
-UNION ALL
-SELECT r.fit_id, r.row_id AS id, r.residual + coalesce(u.d, 0.0) AS value, 'residual' AS kind
-FROM {resid} r LEFT JOIN (
-  SELECT fit_id, id, sum(delta) AS d FROM {updates} WHERE kind = 'residual' GROUP BY fit_id, id) u
-ON r.fit_id = u.fit_id AND r.row_id = u.id
-"""
+    def __init__(self, spark: SparkSession, folder: str, settings: list[FitSettings], after: int):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self.settings = [asdict(s) for s in sorted(settings, key=lambda s: s.fit_id)] + [{"after": after}]
+        rounds = [name for name in session.list_dir(spark, self.folder) if name.startswith("round=")]
+        saved = [int(name[6:]) for name in rounds if session.path_exists(spark, f"{self.folder}/{name}/_saved")]
+        self.last = max(saved, default=None)
+        self.run, self.elapsed = 1, {}
+        if self.last is not None:
+            saved = json.loads(session.read_text_file(spark, f"{self.path(self.last)}/_saved"))
+            if saved["settings"] != self.settings:
+                raise ValueError(f"{folder} holds a run with other settings")
+            self.run, self.elapsed = saved["run"] + 1, {int(i): ms for i, ms in saved["elapsed_ms"].items()}
+
+    def path(self, rnd: int) -> str:
+        return f"{self.folder}/round={rnd}"
+
+    def coefficients(self) -> DataFrame:
+        return self.spark.read.schema(COEF_SCHEMA).parquet(f"{self.path(self.last)}/coefficients")
+
+    def save(self, rnd: int, coefficients: DataFrame, residuals: DataFrame, fits: list[Fit]) -> None:
+        path = session.own(self.path(rnd))
+        coefficients.write.mode("overwrite").parquet(f"{path}/coefficients")
+        residuals.write.mode("overwrite").parquet(f"{path}/residuals")
+        elapsed = {fit.settings.fit_id: fit.elapsed_ms for fit in fits}
+        session.write_text_file(self.spark, f"{path}/_saved", json.dumps({"settings": self.settings, "run": self.run, "elapsed_ms": elapsed}))
+        before, self.last = self.last, rnd
+        if before is not None and before != rnd and session.is_own(self.path(before)):
+            session.remove_own_path(self.spark, self.path(before))
+
+    def report(self, rnd: int, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, TRACE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/reports/at={rnd}")
+
+    def reported(self, rnd: int) -> bool:
+        return session.path_exists(self.spark, f"{self.folder}/reports/at={rnd}/_SUCCESS")
+
+    def trace(self) -> DataFrame:
+        if not session.list_dir(self.spark, f"{self.folder}/reports"):
+            return self.spark.createDataFrame([], TRACE_SCHEMA)
+        return self.spark.read.schema(TRACE_SCHEMA).parquet(f"{self.folder}/reports/*")
+
+
+def held_out_errors(tested: Matrix, matrix: Matrix, fits: list[Fit]) -> dict[int, float]:
+    """Root mean squared error of each fit over the test rows that name it."""
+    moved = {}
+    for fit in fits:
+        if any(fit.settings.fit_id in members for members in tested.members):
+            coefs = dict(zip(matrix.feature_ids.tolist(), fit.coefs.tolist(), strict=True)) | fit.unseen
+            moved[fit.settings.fit_id] = tested.fit(fit.settings, coefs)
+    return {i: math.sqrt(found["squares"] / moved[i].n) for i, found in measure(tested, [*moved.values()]).items()} if moved else {}
+
+
+def train(spark: SparkSession, examples: DataFrame, settings: list[FitSettings], test: DataFrame | None = None,
+          init_coefficients: DataFrame | None = None, gap_bound: dict | None = None, state_dir: str | None = None,
+          stop_after: int | None = None, gap_every: int = 1, after: int = 0) -> FitResult:
+    """Train every fit in ``settings`` on its rows.
 
+    ``examples``: ``row_id, label, indices, values``, and optionally ``fits``, an array of the
+    fits that use the row; without it all do. ``test`` has the same columns and gives
+    ``test_rmse`` in the trace. ``init_coefficients`` (``fit_id, feature_id, coef``) warm-starts
+    with ``r = b − Aα₀``, and ``after`` is the number of rounds that led to it.
 
-def train(spark: SparkSession, entries: DataFrame, labels: DataFrame, settings: list[FitSettings],
-          test_entries: DataFrame | None = None, test_labels: DataFrame | None = None,
-          init_coefficients: DataFrame | None = None, gap_bound: dict | None = None,
-          state_dir: str | None = None, stop_after: int | None = None, gap_every: int = 1,
-          mode: str = "auto") -> FitResult:
-    """Train every fit in ``settings`` on its rows.
+    ``gap_bound[fit_id]`` stops that fit at the first round whose duality gap is at most the
+    bound; ``gap_every`` is how often (in rounds) the gap is taken.
 
-    ``entries``: ``fit_id, row_id, feature_id, value`` (stored cells);
-    ``labels``: ``fit_id, row_id, label`` (every training row, featureless ones
-    included; n is its count per fit).  Test tables, when given, have the same
-    shapes and give ``test_rmse`` in the trace.  ``init_coefficients``
-    (``fit_id, feature_id, coef``) warm-starts with ``r = b − Aα₀``.
-
-    ``gap_bound[fit_id]`` stops that lasso fit at the first round whose duality
-    gap is at most the bound.  The state (α, r) is saved after every round
-    under ``state_dir`` (a fresh folder in the checkpoint folder when not
-    given), with the number of the last completed round; a call on a folder
-    that already holds a completed round resumes after it.  ``stop_after``
-    ends the call after that many rounds (a planned stop); ``gap_every`` is
-    how often (in rounds) the stopping gap is evaluated.
-
-    ``mode`` chooses where the state lives: ``"broadcast"`` ships α and r to
-    the blocks each round (fast, for states up to ``BROADCAST_STATE_LIMIT``
-    values in total), ``"table"`` keeps them as joined tables (any size), and
-    ``"auto"`` picks broadcast when the state passes the size check.
+    With ``state_dir``, α, r, the round, the time and the settings are saved there after every round, and
+    each report before the next round starts. A call on a folder with a saved round goes on
+    after it, and refuses other settings. ``stop_after`` ends the call after that many rounds.
     """
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The inputs are materialized once, so setup steps do not repeat their lineage.
-    entries = entries.select("fit_id", "row_id", "feature_id", "value").checkpoint(eager=True)
-    labels = labels.select("fit_id", "row_id", "label").checkpoint(eager=True)
-    n_rows = {int(r["fit_id"]): int(r["n"]) for r in labels.groupBy("fit_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    _validate(settings, n_rows)
-    by = ["fit_id"]
-    sdf = spark.createDataFrame([(s.fit_id, s.num_blocks, s.steps, s.seed, s.rounds) for s in settings],
-                                "fit_id bigint, num_blocks int, steps int, seed int, rounds int")
-    params = {s.fit_id: (float(s.lam), float(s.eta), float(s.num_blocks), float(n_rows[s.fit_id])) for s in settings}
-
-    ent = entries.select("fit_id", "row_id", "feature_id", "value")
-    with_k = ent.join(F.broadcast(sdf.select("fit_id", "num_blocks")), "fit_id")
-    blocks = matrix.assign_blocks(with_k, F.col("num_blocks"), by).persist(PERSIST)
-    sizes = block_sizes(blocks, by).persist(PERSIST)
-    stored = {int(r["fit_id"]): int(r["m"]) for r in sizes.groupBy("fit_id").agg(F.sum("m").alias("m")).collect()}
-    state_size = sum(n_rows[s.fit_id] + stored.get(s.fit_id, 0) for s in settings)
-    if mode == "broadcast" or (mode == "auto" and state_size <= BROADCAST_STATE_LIMIT):
-        from sparsefit.plans.broadcast_state import train_broadcast
-        run_dir = state_dir.rstrip("/") if state_dir else session.new_run_dir(spark, "sparsefit-fit")
-        try:
-            return train_broadcast(spark, entries, labels, settings, n_rows, blocks, sizes, sdf, parts,
-                                   test_entries, test_labels, init_coefficients, gap_bound, state_dir,
-                                   stop_after, gap_every, run_dir, FitResult, sample_features, TRACE_SCHEMA)
-        finally:
-            blocks.unpersist()
-            sizes.unpersist()
-    # The matrix is placed once, partitioned by block, and never reshuffled.
-    # Checkpointing it cuts the (parse, clean, join) lineage, so every round's
-    # plan starts from a plain scan that keeps the block partitioning.
-    cells = (ent.join(blocks.select("fit_id", "feature_id", "block_id"), ["fit_id", "feature_id"])
-                .repartition(parts, "fit_id", "block_id").checkpoint(eager=True).persist(PERSIST))
-
-    lab = labels
-    run_dir = state_dir.rstrip("/") if state_dir else session.new_run_dir(spark, "sparsefit-fit")
-    last = session.read_text_file(spark, run_dir + "/_last_round") if state_dir else None
-    start_round = int(last) if last is not None else 0
-    v = _Views(spark)
-    if last is not None:
-        state = _read_state(spark, f"{run_dir}/round={start_round}")
-    else:
-        if init_coefficients is not None:
-            c0 = init_coefficients.select("fit_id", "feature_id", "coef").filter(F.col("coef") != 0.0)
-            r0 = matrix.update_residuals(ent, lab, c0, "row_id", by)
-        else:
-            c0 = spark.createDataFrame([], COEF_SCHEMA)
-            r0 = lab.select("fit_id", "row_id", F.col("label").alias("residual"))
-        state = (c0.select("fit_id", F.col("feature_id").alias("id"), F.col("coef").alias("value"),
-                           F.lit("coef").alias("kind"))
-                   .unionByName(r0.select("fit_id", F.col("row_id").alias("id"), F.col("residual").alias("value"),
-                                          F.lit("residual").alias("kind"))))
-        state.write.mode("overwrite").partitionBy("kind").parquet(f"{run_dir}/round=0")
-        state = _read_state(spark, f"{run_dir}/round=0")
-    coefs, resid = _state_views(v, state)
-    # All rounds' draws at once (one small job), sorted by round so that the
-    # per-round filter skips cached batches of other rounds.
-    # All rounds' draws are computed in one job and stored sorted by round,
-    # so each round's scan reads only its own row groups (filter pushdown).
-    _materialize(blocks, sizes, cells)
-    draws_path = f"{run_dir}/draws-from-{start_round}"
-    (sample_features(blocks, sdf, None, by, sizes=sizes)
-        .filter(F.col("round") > start_round)
-        .repartitionByRange(parts, "round", "fit_id", "block_id")
-        .sortWithinPartitions("round", "fit_id", "block_id", "step")
-        .write.mode("overwrite").parquet(draws_path))
-    all_draws = spark.read.schema("fit_id bigint, round int, block_id int, step bigint, feature_id bigint") \
-        .parquet(draws_path)
-    v.put("cells", cells)
-    v.put("draws", all_draws)
-
-    if test_labels is not None:
-        test_labels = test_labels.select("fit_id", "row_id", "label").checkpoint(eager=True).persist(PERSIST)
-        test_entries = (test_entries.select("fit_id", "row_id", "feature_id", "value")
-                        .checkpoint(eager=True).persist(PERSIST))
-
-    # Rounds are many small, fixed-shape queries; adaptive re-planning between
-    # their stages costs more than it saves, so it is switched off for the loop.
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.enabled", os.environ.get("SF_AQE", "false"))
+    if len({s.fit_id for s in settings}) != len(settings) or not settings:
+        raise ValueError("fits need ids of their own, and there must be one")
+    folder = session.new_run_dir(spark, "fit")
+    matrix = Matrix(spark, examples, [s.fit_id for s in settings], folder)
+    tested = None if test is None else Matrix(spark, test, [s.fit_id for s in settings], f"{folder}/test")
+    state = State(spark, state_dir, settings, after) if state_dir else None
+    if state and state.last is not None:
+        after, init_coefficients = state.last, state.coefficients()
+    start = {s.fit_id: {} for s in settings}
+    for row in init_coefficients.collect() if init_coefficients is not None else []:  # no more than one for each feature
+        start[row["fit_id"]][row["feature_id"]] = row["coef"]
+    fits = [matrix.fit(s, start[s.fit_id]) for s in settings]
+    for fit in fits:
+        fit.done, fit.elapsed_ms = min(after, fit.settings.rounds), state.elapsed.get(fit.settings.fit_id, 0.0) if state else 0.0
+    sums, last, reports, gaps = None, max(s.rounds for s in settings), [], {}
+
+    def report(rnd: int) -> None:
+        due = [f for f in fits if f.settings.eval_every > 0 and f.done == rnd and rnd > 0 and rnd % f.settings.eval_every == 0]
+        if not due or state and state.reported(rnd):
+            return
+        found, errors = measure(matrix, due), held_out_errors(tested, matrix, due) if tested else {}
+        rows = [(f.settings.fit_id, rnd, state.run if state else 1, f.elapsed_ms, float(found[f.settings.fit_id]["objective"]),
+                 errors.get(f.settings.fit_id)) for f in due]
+        reports.extend(rows)
+        if state:
+            state.report(rnd, rows)
+
     try:
-        return _loop(**locals())
+        if state and state.last is not None:
+            state.run -= 1  # a report that was lost with the stop belongs to the run before
+            report(after)
+            state.run += 1
+        single = not (state or stop_after or gap_bound)
+        rnd = after
+        while rnd < last and (stop_after is None or rnd - after < stop_after):
+            rnd += 1
+            active = [f for f in fits if f.settings.rounds >= rnd and not f.stopped]
+            if not active:
+                break
+            began = time.perf_counter()
+            sums = sums if sums is not None else block_sums(spark, matrix, fits, after)
+            rounds = {}
+            for fit in (f for f in active if f.done < rnd):
+                s, end = fit.settings, rnd
+                if single and s.num_blocks == 1:
+                    end = min(s.rounds, -(-rnd // s.eval_every) * s.eval_every if s.eval_every > 0 else s.rounds)
+                rounds[s.fit_id] = range(rnd, end + 1)
+            if rounds:
+                solve_round(matrix, sums, [f for f in active if f.settings.fit_id in rounds], rounds)
+            for fit in active:
+                fit.elapsed_ms += (time.perf_counter() - began) * 1000 if fit.settings.fit_id in rounds else 0
+            if state:
+                used = {f.settings.fit_id: (f.coefs, f.used) for f in fits}
+                state.save(rnd, coefficient_table(spark, matrix, fits), packed.residual_rows(matrix.packed, used), fits)
+            report(rnd)
+            checked = [f for f in active if gap_bound and f.settings.fit_id in gap_bound and (rnd % gap_every == 0 or rnd == f.settings.rounds)]
+            if checked:
+                gaps |= {fit_id: found["gap"] for fit_id, found in measure(matrix, checked, gap=True).items()}
+                for fit in checked:
+                    fit.stopped = gaps[fit.settings.fit_id] <= gap_bound[fit.settings.fit_id]
+        errors = held_out_errors(tested, matrix, fits) if tested else {}
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-        for df in (blocks, sizes, cells):
-            df.unpersist()
-        session.remove_own_path(spark, draws_path)
-        if test_labels is not None:
-            test_labels.unpersist()
-            test_entries.unpersist()
-        v.drop()
-
-
-def _loop(spark, settings, params, cells, coefs, resid, lab, start_round, run_dir, state_dir,
-          stop_after, gap_bound, test_entries, test_labels, v, gap_every, **_):
-    max_rounds = max(s.rounds for s in settings)
-    n_rows = {i: int(p[3]) for i, p in params.items()}
-    elapsed = {s.fit_id: 0.0 for s in settings}
-    done = {s.fit_id: min(start_round, s.rounds) for s in settings}
-    stopped: set = set()
-    trace_rows = []
-    current = f"{run_dir}/round={start_round}"
-    own_dirs: list[str] = [] if start_round else [current]
-    completed = True
-    rounds_this_call = 0
-    solver = make_block_solver(params)
-    for t in range(start_round + 1, max_rounds + 1):
-        active = [s for s in settings if s.rounds >= t and s.fit_id not in stopped]
-        if not active:
-            break
-        if stop_after is not None and rounds_this_call >= stop_after:
-            completed = False
-            break
-        tic = time.perf_counter()
-        # The drawn-feature set has at most Σ K·H rows per round; it is
-        # broadcast only under that proven bound.
-        small = sum(s.num_blocks * s.steps for s in active) <= BROADCAST_DRAWS_LIMIT
-        hint = "/*+ BROADCAST(d) */" if small else ""
-        ids = ",".join(str(int(s.fit_id)) for s in active)
-        draws_sql = "(SELECT * FROM {dr} WHERE fit_id IN (%s))" % ids
-
-        def fill(text):
-            return text.replace("{draws}", draws_sql).replace("{t}", str(t)).replace("{hint}", hint)
-
-        left = v.sql(fill(_LEFT_SQL), cells="cells", dr="draws")
-        side = v.sql(fill(_SIDE_SQL), cells="cells", dr="draws", resid="resid", coefs="coefs")
-        updates = (left.groupBy("fit_id", "block_id").cogroup(side.groupBy("fit_id", "block_id"))
-                       .applyInArrow(solver, UPDATE_SCHEMA)).persist(PERSIST)
-        v.put("updates", updates)
-        path = f"{run_dir}/round={t}"
-        # Writing the new state and reading it back cuts the lineage every
-        # round and is what a stopped run resumes from.
-        v.sql(_MERGE_SQL, coefs="coefs", resid="resid", updates="updates") \
-            .write.mode("overwrite").partitionBy("kind").parquet(path)
-        if state_dir:
-            session.write_text_file(spark, run_dir + "/_last_round", str(t))
-        updates.unpersist()
-        coefs, resid = _state_views(v, _read_state(spark, path))
-        for old in own_dirs:
-            session.remove_own_path(spark, old)
-        own_dirs = [path]
-        current = path
-        rounds_this_call += 1
-        toc = time.perf_counter()
-        for s in active:
-            elapsed[s.fit_id] += (toc - tic) * 1000.0
-            done[s.fit_id] = t
-
-        report = [s for s in active if s.eval_every > 0 and t % s.eval_every == 0]
-        checks = [s for s in active if gap_bound and s.fit_id in gap_bound
-                  and (t % max(1, gap_every) == 0 or t == s.rounds)]
-        if report or checks:
-            stats = _round_stats(coefs, resid, settings, n_rows, [s.fit_id for s in report + checks],
-                                 test_entries, test_labels, lab, cells if checks else None)
-            for s in report:
-                st = stats[s.fit_id]
-                trace_rows.append((s.fit_id, t, elapsed[s.fit_id], st["objective"], st.get("test_rmse")))
-            for s in checks:
-                if stats[s.fit_id]["gap"] <= gap_bound[s.fit_id]:
-                    stopped.add(s.fit_id)
-
-    trace = spark.createDataFrame(trace_rows, TRACE_SCHEMA)
-    final = _read_state(spark, current)
-    coefs = final.filter(F.col("kind") == "coef").select("fit_id", F.col("id").alias("feature_id"),
-                                                          F.col("value").alias("coef"))
-    resid = final.filter(F.col("kind") == "residual").select("fit_id", F.col("id").alias("row_id"),
-                                                              F.col("value").alias("residual"))
-    return FitResult(coefs, resid, trace, done, completed, run_dir)
-
-
-def _round_stats(coefs, resid, settings, n_rows, ids, test_entries, test_labels, labels, cells) -> dict:
-    """Objective (and test RMSE, duality gap) of the current state for the listed fits."""
-    by = ["fit_id"]
-    ids = sorted(set(ids))
-    r = resid.filter(F.col("fit_id").isin(ids))
-    c = coefs.filter(F.col("fit_id").isin(ids))
-    out = {i: {"rr": 0.0, "l1": 0.0, "l2": 0.0} for i in ids}
-    for row in r.groupBy("fit_id").agg(F.sum(F.col("residual") * F.col("residual")).alias("rr")).collect():
-        out[int(row["fit_id"])]["rr"] = float(row["rr"])
-    for row in matrix.coefficient_norms(c, by).collect():
-        out[int(row["fit_id"])]["l1"] = float(row["l1_norm"])
-        out[int(row["fit_id"])]["l2"] = float(row["l2_norm_sq"])
-    by_id = {s.fit_id: s for s in settings}
-    for i in ids:
-        s, n = by_id[i], float(n_rows[i])
-        o = out[i]
-        o["loss"] = o["rr"] / (2.0 * n)
-        o["objective"] = o["loss"] + s.lam * (s.eta * o["l1"] + (1.0 - s.eta) / 2.0 * o["l2"])
-    if test_labels is not None:
-        tl = test_labels.filter(F.col("fit_id").isin(ids))
-        pred = matrix.predict(test_entries, tl, c, "row_id", by)
-        for row in matrix.rmse(pred, by).collect():
-            out[int(row["fit_id"])]["test_rmse"] = float(row["rmse"]) if row["rmse"] is not None else None
-    if cells is not None:
-        ent = cells.filter(F.col("fit_id").isin(ids)).select("fit_id", "row_id", "feature_id", "value")
-        gmax = (matrix.residual_products(ent, r, "row_id", "residual", by)
-                .groupBy("fit_id").agg(F.max(F.abs("product")).alias("g")))
-        rb = r.join(labels, ["fit_id", "row_id"]).groupBy("fit_id").agg(
-            F.sum(F.col("residual") * F.col("label")).alias("rb"))
-        g = {int(x["fit_id"]): float(x["g"]) for x in gmax.collect()}
-        ridge_terms = {}
-        l1_fits = [i for i in ids if by_id[i].eta < 1.0]
-        if l1_fits:
-            # Σ_j max(|g_j| − λη, 0)² over stored features, g = Aᵀr / n (η < 1 dual).
-            prod = matrix.residual_products(ent.filter(F.col("fit_id").isin(l1_fits)), r, "row_id", "residual", by)
-            thr = F.coalesce(*[F.when(F.col("fit_id") == i, F.lit(by_id[i].lam * by_id[i].eta)) for i in l1_fits])
-            nn = F.coalesce(*[F.when(F.col("fit_id") == i, F.lit(float(n_rows[i]))) for i in l1_fits])
-            excess = F.greatest(F.abs(F.col("product")) / nn - thr, F.lit(0.0))
-            for x in prod.groupBy("fit_id").agg(F.sum(excess * excess).alias("e")).collect():
-                ridge_terms[int(x["fit_id"])] = float(x["e"])
-        for x in rb.collect():
-            i = int(x["fit_id"])
-            s, n, o = by_id[i], float(n_rows[i]), out[i]
-            if s.eta < 1.0:
-                dual = (float(x["rb"]) / n - o["rr"] / (2.0 * n)
-                        - ridge_terms.get(i, 0.0) / (2.0 * s.lam * (1.0 - s.eta)))
-            else:
-                gm = g.get(i, 0.0) / n
-                scale = s.lam / gm if gm > s.lam else 1.0
-                dual = scale * float(x["rb"]) / n - scale * scale * o["rr"] / (2.0 * n)
-            o["gap"] = o["objective"] - dual
-    return out
+        for cached in (matrix.packed, sums, tested and tested.packed):
+            if cached is not None:
+                cached.unpersist()
+        session.remove_own_path(spark, folder)
+    return FitResult(coefficient_table(spark, matrix, fits), state.trace() if state else spark.createDataFrame(reports, TRACE_SCHEMA),
+                     {f.settings.fit_id: f.done for f in fits}, all(f.stopped or f.done >= f.settings.rounds for f in fits),
+                     gaps, errors, {f.settings.fit_id: f.n for f in fits})

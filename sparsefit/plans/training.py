@@ -16,7 +16,7 @@ from sparsefit import session
 from sparsefit.operators import matrix
 from sparsefit.plans import datasets
 from sparsefit.plans.datasets import LINES_WIDTH, Problem
-from sparsefit.plans.fit import fit_elastic_net, width_of
+from sparsefit.plans.fit import fit_elastic_net, fit_examples, width_of
 from sparsefit.plans.tables import settings_with_defaults
 from sparsefit.plans.trainer import FitSettings, steps_per_block, train
 from sparsefit.sources import derived, libsvm
@@ -37,28 +37,28 @@ def embeddings_lasso_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso on the training text: λ = 0.01, K = 8, local_fraction 0.05, 20 rounds."""
     p = datasets.lines_problem(spark, data_dir)
-    return _coefs(fit_elastic_net(spark, p.entries, p.labels, lam=0.01, eta=1.0, num_blocks=8,
+    return _coefs(fit_examples(spark, p.examples, lam=0.01, eta=1.0, num_blocks=8,
                                   local_fraction=0.05, rounds=20, seed=0, num_features=LINES_WIDTH, eval_every=0))
 
 
 def fit_elastic_net_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic net on the training text: λ = 0.01, η = 0.5, K = 8, 20 rounds, seed 3."""
     p = datasets.lines_problem(spark, data_dir)
-    return _coefs(fit_elastic_net(spark, p.entries, p.labels, lam=0.01, eta=0.5, num_blocks=8,
+    return _coefs(fit_examples(spark, p.examples, lam=0.01, eta=0.5, num_blocks=8,
                                   local_fraction=0.05, rounds=20, seed=3, num_features=LINES_WIDTH, eval_every=0))
 
 
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge on the dense vectors: λ = 0.01, K = 4, H = 8, 50 rounds."""
     p = datasets.dense_problem(spark, data_dir)
-    return _coefs(fit_elastic_net(spark, p.entries, p.labels, lam=0.01, eta=0.0, num_blocks=4,
+    return _coefs(fit_examples(spark, p.examples, lam=0.01, eta=0.0, num_blocks=4,
                                   local_fraction=1.0, rounds=50, seed=0, num_features=32, eval_every=0))
 
 
 def dense_train_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso on the dense vectors, converted to stored cells at the input boundary."""
     p = datasets.dense_problem(spark, data_dir)
-    return _coefs(fit_elastic_net(spark, p.entries, p.labels, lam=0.01, eta=1.0, num_blocks=4,
+    return _coefs(fit_examples(spark, p.examples, lam=0.01, eta=1.0, num_blocks=4,
                                   local_fraction=1.0, rounds=5, seed=0, num_features=32, eval_every=0))
 
 
@@ -76,7 +76,7 @@ def cells_train_lasso(spark: SparkSession, data_dir: str, output_dir: str | None
     out = output_dir.rstrip("/") if output_dir else session.new_run_dir(spark, "cells-lasso")
     cellsrc.cells_quarantine(read_table(spark, data_dir, "cells")).write.mode("overwrite").parquet(out + "/quarantine")
     p = datasets.cells_problem(spark, data_dir)
-    model = fit_elastic_net(spark, p.entries, p.labels, **CELLS_SETTINGS)
+    model = fit_examples(spark, p.examples, **CELLS_SETTINGS)
     _coefs(model).write.mode("overwrite").parquet(out + "/coefficients")
     return spark.read.parquet(out + "/coefficients")
 
@@ -91,10 +91,10 @@ def resume_interrupted_fit(spark: SparkSession, data_dir: str, stop_after: int =
     """
     p = datasets.cells_problem(spark, data_dir)
     folder = state_dir or session.new_run_dir(spark, "resumable-fit")
-    first = fit_elastic_net(spark, p.entries, p.labels, state_dir=folder, stop_after=stop_after, **CELLS_SETTINGS)
+    first = fit_examples(spark, p.examples, state_dir=folder, stop_after=stop_after, **CELLS_SETTINGS)
     if first.result.completed:
         return _coefs(first)
-    return _coefs(fit_elastic_net(spark, p.entries, p.labels, state_dir=folder, **CELLS_SETTINGS))
+    return _coefs(fit_examples(spark, p.examples, state_dir=folder, **CELLS_SETTINGS))
 
 
 def document_word_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def warm_start_fit(spark: SparkSession, data_dir: str, set_id: int = 720) -> Dat
     p = datasets.dense_problem(spark, data_dir)
     init = (read_table(spark, data_dir, "coef_sets").filter(F.col("set_id") == set_id)
             .select("feature_id", "coef"))
-    return _coefs(fit_elastic_net(spark, p.entries, p.labels, lam=0.01, eta=1.0, num_blocks=4,
+    return _coefs(fit_examples(spark, p.examples, lam=0.01, eta=1.0, num_blocks=4,
                                   local_fraction=1.0, rounds=5, seed=0, num_features=32, eval_every=0,
                                   init_coefficients=init))
 
@@ -137,15 +137,14 @@ def _trace_job(spark, data_dir, lam, num_blocks, local_fraction, rounds, eval_ev
     test_lines = read_table(spark, data_dir, "test_lines").select("line_id", "file_name", "line_no", "line")
     libsvm.quarantine(train_lines, LINES_WIDTH).write.mode("overwrite").parquet(out + "/quarantine")
     tr, te = libsvm.load_examples(train_lines, LINES_WIDTH), libsvm.load_examples(test_lines, LINES_WIDTH)
-    model = fit_elastic_net(spark, matrix.to_entries(tr), matrix.to_labels(tr), lam=lam, eta=1.0,
+    model = fit_examples(spark, tr, lam=lam, eta=1.0,
                             num_blocks=num_blocks, local_fraction=local_fraction, rounds=rounds, seed=seed,
-                            num_features=LINES_WIDTH, eval_every=eval_every,
-                            test_entries=matrix.to_entries(te), test_labels=matrix.to_labels(te))
+                            num_features=LINES_WIDTH, eval_every=eval_every, test=te)
     s = model.settings
     settings_cols = [F.lit(s.lam).alias("lam"), F.lit(s.eta).alias("eta"), F.lit(s.num_blocks).alias("num_blocks"),
                      F.lit(s.steps).alias("steps_per_block"), F.lit(s.rounds).alias("rounds"),
                      F.lit(s.seed).alias("seed"), F.lit(LINES_WIDTH).alias("num_features")]
-    model.trace.write.mode("overwrite").parquet(out + "/trace")
+    model.trace.drop("run").write.mode("overwrite").parquet(out + "/trace")
     model.coefficients.select("feature_id", "coef", *settings_cols).write.mode("overwrite").parquet(out + "/coefficients")
     return model, out
 
@@ -173,24 +172,19 @@ def libsvm_train_coefficients(spark: SparkSession, data_dir: str, output_dir: st
 
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso on four fifths of the training rows; error on the held-out fifth and on the test text."""
-    p = datasets.lines_problem(spark, data_dir)
+    rows = datasets.lines_problem(spark, data_dir).examples
     held = F.pmod(F.col("row_id"), F.lit(5)) == 0
-    tr_lab, ho_lab = p.labels.filter(~held), p.labels.filter(held)
-    tr_ent, ho_ent = p.entries.filter(~held), p.entries.filter(held)
-    model = fit_elastic_net(spark, tr_ent, tr_lab, lam=0.01, eta=1.0, num_blocks=8, local_fraction=0.05,
-                            rounds=20, seed=0, num_features=LINES_WIDTH, eval_every=0)
+    model = fit_examples(spark, rows.filter(~held), lam=0.01, eta=1.0, num_blocks=8, local_fraction=0.05, rounds=20, seed=0,
+                         num_features=LINES_WIDTH, eval_every=0, test=rows.filter(held))
     t = datasets.test_lines_problem(spark, data_dir)
-    c = model.coefficients
-    ho = matrix.rmse(matrix.predict(ho_ent, ho_lab, c)).select(F.col("n").alias("holdout_rows"),
-                                                              F.col("rmse").alias("holdout_rmse"))
-    te = matrix.rmse(matrix.predict(t.entries, t.labels, c)).select(F.col("rmse").alias("test_rmse"))
-    n_tr = tr_lab.agg(F.count(F.lit(1)).alias("train_rows"))
-    return matrix._one_row_join(matrix._one_row_join(n_tr, ho), te).select(
-        "train_rows", "holdout_rows", "holdout_rmse", "test_rmse")
+    held_out = rows.agg(F.count_if(~held).alias("train_rows"), F.count_if(held).alias("holdout_rows"),
+                        F.lit(model.result.test_rmse.get(0)).cast("double").alias("holdout_rmse"))
+    te = matrix.rmse(matrix.predict(t.entries, t.labels, model.coefficients)).select(F.col("rmse").alias("test_rmse"))
+    return matrix._one_row_join(held_out, te)
 
 
 def regularization_path(spark: SparkSession, data_dir: str, steps: int = 8, ratio: float = 0.5) -> DataFrame:
-    """Lasso along λ_k = λ_max · ratio^k, k = 1..steps, all fits trained together."""
+    """Lasso along λ_k = λ_max · ratio^k, k = 1..steps, all fits trained together on one matrix."""
     p = datasets.lines_problem(spark, data_dir)
     n = p.labels.count()
     top = (matrix.residual_products(p.entries, p.labels, "row_id", "label")
@@ -198,9 +192,7 @@ def regularization_path(spark: SparkSession, data_dir: str, steps: int = 8, rati
     lam_max = float(top) / n
     h = steps_per_block(0.05, LINES_WIDTH, 8)
     settings = [FitSettings(k, lam_max * ratio ** k, 1.0, 8, h, 10, 0, 0) for k in range(1, steps + 1)]
-    ks = F.array(*[F.lit(k).cast("bigint") for k in range(1, steps + 1)])
-    res = train(spark, p.entries.withColumn("fit_id", F.explode(ks)), p.labels.withColumn("fit_id", F.explode(ks)),
-                settings)
+    res = train(spark, p.examples, settings)
     lams = spark.createDataFrame([(s.fit_id, s.lam) for s in settings], "fit_id bigint, lam double")
     return (res.coefficients.join(F.broadcast(lams), "fit_id")
             .select(F.col("fit_id").cast("int").alias("step"), "lam", "feature_id", "coef"))
@@ -214,29 +206,25 @@ def valid_configs(spark: SparkSession, data_dir: str) -> list:
             .filter("valid").orderBy("config_id").collect()]
 
 
-def _grid(spark, data_dir, configs, test=False):
-    """Entries, labels and settings of every config on its data set, keyed by fit_id = config_id."""
-    ents, labs, tents, tlabs, settings = [], [], [], [], []
-    info = {}
-    for ds in sorted({c["dataset"] for c in configs}):
-        cfg = [c for c in configs if c["dataset"] == ds]
-        p = datasets.problem(spark, data_dir, ds)
+def _settings(config: dict, width: int, fit_id: int, eval_every: int) -> FitSettings:
+    """A valid setting of the table as settings of a fit; ``width`` stands in for an undeclared one."""
+    d = int(config["num_features"]) if config["num_features"] is not None else width
+    h = steps_per_block(config["local_fraction"], d, config["num_blocks"])
+    return FitSettings(fit_id, float(config["lam"]), float(config["eta"]), int(config["num_blocks"]), h, int(config["rounds"]),
+                       int(config["seed"]), eval_every)
+
+
+def _train_grid(spark: SparkSession, data_dir: str, reports: bool) -> list:
+    """Results of all valid settings; those of one data set train together on its one matrix."""
+    configs, results = valid_configs(spark, data_dir), []
+    for name in sorted({c["dataset"] for c in configs}):
+        p = datasets.problem(spark, data_dir, name)
         width = width_of(p.entries, None)
-        n = p.labels.count()
-        ids = F.array(*[F.lit(int(c["config_id"])).cast("bigint") for c in cfg])
-        ents.append(p.entries.withColumn("fit_id", F.explode(ids)))
-        labs.append(p.labels.withColumn("fit_id", F.explode(ids)))
-        if test and ds == "lines":
-            t = datasets.test_lines_problem(spark, data_dir)
-            tents.append(t.entries.withColumn("fit_id", F.explode(ids)))
-            tlabs.append(t.labels.withColumn("fit_id", F.explode(ids)))
-        for c in cfg:
-            d = int(c["num_features"]) if c["num_features"] is not None else width
-            h = steps_per_block(c["local_fraction"], d, c["num_blocks"])
-            settings.append(FitSettings(int(c["config_id"]), float(c["lam"]), float(c["eta"]), int(c["num_blocks"]),
-                                        h, int(c["rounds"]), int(c["seed"]), int(c["eval_every"])))
-            info[int(c["config_id"])] = dict(n=n, d=d, h=h, entries=p.entries)
-    return ents, labs, tents, tlabs, settings, info
+        settings = [_settings(c, width, int(c["config_id"]), int(c["eval_every"]) if reports else 0)
+                    for c in configs if c["dataset"] == name]
+        test = datasets.test_lines_problem(spark, data_dir).examples if reports and name == "lines" else None
+        results.append(train(spark, p.examples, settings, test))
+    return results
 
 
 def _union(dfs):
@@ -255,10 +243,8 @@ def config_grid_fit(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = output_dir.rstrip("/") if output_dir else session.new_run_dir(spark, "config-grid")
     allc = settings_with_defaults(read_table(spark, data_dir, "fit_configs"))
     allc.filter(~F.col("valid")).select("config_id", "reason").write.mode("overwrite").parquet(out + "/rejected")
-    configs = valid_configs(spark, data_dir)
-    ents, labs, _, _, settings, _ = _grid(spark, data_dir, configs)
-    res = train(spark, _union(ents), _union(labs), settings)
-    (res.coefficients.select(F.col("fit_id").alias("config_id"), "feature_id", "coef")
+    coefficients = _union([result.coefficients for result in _train_grid(spark, data_dir, reports=False)])
+    (coefficients.select(F.col("fit_id").alias("config_id"), "feature_id", "coef")
         .write.mode("overwrite").parquet(out + "/coefficients"))
     return spark.read.parquet(out + "/coefficients")
 
@@ -266,11 +252,8 @@ def config_grid_fit(spark: SparkSession, data_dir: str, output_dir: str | None =
 def config_grid_trace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Progress reports of every valid setting; test RMSE for the text settings, null otherwise."""
     out = output_dir.rstrip("/") if output_dir else session.new_run_dir(spark, "config-trace")
-    configs = valid_configs(spark, data_dir)
-    ents, labs, tents, tlabs, settings, _ = _grid(spark, data_dir, configs, test=True)
-    res = train(spark, _union(ents), _union(labs), settings,
-                _union(tents) if tents else None, _union(tlabs) if tlabs else None)
-    (res.trace.select(F.col("fit_id").alias("config_id"), "round", "elapsed_ms", "objective", "test_rmse")
+    trace = _union([result.trace for result in _train_grid(spark, data_dir, reports=True)])
+    (trace.select(F.col("fit_id").alias("config_id"), "round", "elapsed_ms", "objective", "test_rmse")
         .write.mode("overwrite").parquet(out + "/trace"))
     return spark.read.parquet(out + "/trace")
 
@@ -299,38 +282,23 @@ FOLDS = 5
 
 
 def cross_validate_configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold cross-validated error of every valid text setting; all folds train together."""
+    """Five-fold cross-validated error of every valid text setting.
+
+    All folds of all settings train together on one matrix, whose rows say which fits use them.
+    """
     configs = [c for c in valid_configs(spark, data_dir) if c["dataset"] == "lines"]
     p = datasets.lines_problem(spark, data_dir)
     width = width_of(p.entries, None)
-    fits, settings = [], []
-    for c in configs:
-        d = int(c["num_features"]) if c["num_features"] is not None else width
-        h = steps_per_block(c["local_fraction"], d, c["num_blocks"])
-        for f in range(FOLDS):
-            fid = int(c["config_id"]) * 10 + f
-            fits.append((fid, int(c["config_id"]), f))
-            settings.append(FitSettings(fid, float(c["lam"]), float(c["eta"]), int(c["num_blocks"]), h,
-                                        int(c["rounds"]), int(c["seed"]), 0))
-    fit_tab = spark.createDataFrame(fits, "fit_id bigint, config_id bigint, fold int")
-    fold = F.pmod(F.col("row_id"), F.lit(FOLDS)).cast("int")
-    ent = _fold_join(p.entries.withColumn("_f", fold), fit_tab, train_part=True)
-    lab = _fold_join(p.labels.withColumn("_f", fold), fit_tab, train_part=True)
-    res = train(spark, ent, lab, settings)
-    ho_ent = _fold_join(p.entries.withColumn("_f", fold), fit_tab, train_part=False)
-    ho_lab = _fold_join(p.labels.withColumn("_f", fold), fit_tab, train_part=False)
-    err = matrix.rmse(matrix.predict(ho_ent, ho_lab, res.coefficients, "row_id", ["fit_id"]), ["fit_id"])
-    train_rows = lab.groupBy("fit_id").agg(F.count(F.lit(1)).alias("train_rows"))
-    return (err.join(train_rows, "fit_id").join(F.broadcast(fit_tab), "fit_id")
-            .select("config_id", "fold", "train_rows", "rmse"))
-
-
-def _fold_join(df: DataFrame, fit_tab: DataFrame, train_part: bool) -> DataFrame:
-    """Rows of every (config, fold) fit: the training part (other folds) or the held-out fold."""
-    folds = F.array(*[F.lit(f) for f in range(FOLDS)])
-    expanded = df.withColumn("fold", F.explode(folds))
-    keep = (F.col("_f") != F.col("fold")) if train_part else (F.col("_f") == F.col("fold"))
-    return expanded.filter(keep).join(F.broadcast(fit_tab), "fold").drop("_f", "fold", "config_id")
+    fits = {int(c["config_id"]) * FOLDS + fold: (c, fold) for c in configs for fold in range(FOLDS)}
+    settings = [_settings(c, width, fit_id, 0) for fit_id, (c, _) in fits.items()]
+    ids = F.array(*[F.lit(int(c["config_id"]) * FOLDS).cast("bigint") for c in configs])
+    fold = F.pmod(F.col("row_id"), F.lit(FOLDS))
+    of_fold = lambda keep: F.flatten(F.transform(ids, lambda i: F.transform(
+        F.filter(F.array(*[F.lit(f) for f in range(FOLDS)]), keep), lambda f: i + f)))
+    res = train(spark, p.examples.withColumn("fits", of_fold(lambda f: f != fold)), settings,
+                test=p.examples.withColumn("fits", of_fold(lambda f: f == fold)))
+    rows = [(int(c["config_id"]), fold, res.train_rows[i], res.test_rmse[i]) for i, (c, fold) in fits.items() if i in res.test_rmse]
+    return spark.createDataFrame(rows, "config_id bigint, fold int, train_rows bigint, rmse double")
 
 
 def select_best_config(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,7 +324,7 @@ def fit_until_gap(spark: SparkSession, data_dir: str, lam: float = 0.01, rel_gap
     """Lasso on the dense vectors, stopped at the first round whose duality gap is certified small."""
     p = datasets.dense_problem(spark, data_dir)
     zero = p.labels.agg((F.sum(F.col("label") ** 2) / (2.0 * F.count(F.lit(1)))).alias("z")).collect()[0]["z"]
-    model = fit_elastic_net(spark, p.entries, p.labels, lam=lam, eta=1.0, num_blocks=1, local_fraction=8.0,
+    model = fit_examples(spark, p.examples, lam=lam, eta=1.0, num_blocks=1, local_fraction=8.0,
                             rounds=max_rounds, seed=0, num_features=32, eval_every=0,
                             gap_tolerance=rel_gap * float(zero))
     feats = spark.range(32).select(F.col("id").alias("feature_id"))

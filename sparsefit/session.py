@@ -34,9 +34,23 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
         return default.rstrip("/")
 
 
+_made: set[str] = set()
+
+
+def own(path: str) -> str:
+    """Note that this run makes ``path``, which lets it remove it again."""
+    _made.add(path)
+    return path
+
+
+def is_own(path: str) -> bool:
+    """Whether this run made the folder, or one that it lies in."""
+    return any(path == made or path.startswith(made + "/") for made in _made)
+
+
 def new_run_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh folder under the checkpoint root for one run's state."""
-    return f"{checkpoint_root(spark)}/{prefix}-{uuid.uuid4().hex}"
+    return own(f"{checkpoint_root(spark)}/{prefix}-{uuid.uuid4().hex}")
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -54,9 +68,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library wrote earlier in the same run.
 
-    Callers pass only paths they created themselves; nothing given by a user or
-    found in the data is ever removed.
+    Nothing given by a user, found in the data or left by another run is ever removed.
     """
+    if not is_own(path):
+        raise ValueError(f"{path} was not made by this run")
     fs, jpath = _hadoop_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)

@@ -19,7 +19,7 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    df.write.mode("overwrite").parquet(session.own(batch_path(root, batch_id)))
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -46,7 +46,7 @@ def read_snapshot(spark: SparkSession, root: str, schema: str, before: int | Non
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> None:
-    """Write version ``batch_id`` and release those that no replay can need any more.
+    """Write version ``batch_id`` and release those of this run that no replay can need any more.
 
     A batch that is replayed, because its stream stopped before it was committed, starts again
     from the version before it. That version therefore stays until the next batch is written.
@@ -54,5 +54,5 @@ def write_snapshot(spark: SparkSession, df: DataFrame, root: str, batch_id: int)
     write_batch(df, root, batch_id)
     previous = latest_version(spark, root, before=batch_id)
     for n in session.list_dir(spark, root):
-        if previous is not None and n.startswith("batch_id=") and int(n.split("=")[1]) < previous:
+        if previous is not None and n.startswith("batch_id=") and int(n.split("=")[1]) < previous and session.is_own(f"{root}/{n}"):
             session.remove_own_path(spark, f"{root}/{n}")

@@ -1,5 +1,6 @@
-"""Training: exact rounds on a tiny problem, the embedding checks, invariants and both state modes."""
+"""Training: exact rounds on a tiny problem, the embedding checks, and rounds against a plain dense version."""
 
+import hashlib
 from fractions import Fraction as Fr
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from sparsefit.operators import matrix
 from sparsefit.operators.solver import merge_updates, solve_blocks
 from sparsefit.plans import datasets
-from sparsefit.plans.fit import fit_elastic_net
+from sparsefit.plans.fit import fit_elastic_net, fit_examples
 from sparsefit.plans.trainer import FitSettings, train
 from sparsefit.sources import derived
 
@@ -43,7 +44,7 @@ def test_two_exact_rounds_with_given_draws(spark, eta):
     resid = lab.select("fit_id", "row_id", F.col("label").alias("residual"))
     params = {0: (0.25, eta, 2.0, 4.0)}
     for rnd in range(2):
-        updates = solve_blocks(cells, draws, coefs, resid, params, 4).persist()
+        updates = solve_blocks(cells, draws, coefs, resid, params).persist()
         coefs, resid = merge_updates(coefs, resid, updates)
         coefs, resid = coefs.checkpoint(), resid.checkpoint()
         got = {r["feature_id"]: r["coef"] for r in coefs.collect()}
@@ -77,21 +78,78 @@ def test_duality_gap_vanishes_at_the_lasso_optimum(spark):
     assert abs(g["gap"]) < 1e-12
 
 
-@pytest.mark.parametrize("mode", ["broadcast", "table"])
-def test_identical_columns_need_sigma_equal_to_blocks(spark, mode):
+def _examples(spark, rows, fits=None):
+    table = [(r, y, sorted(cells), [cells[f] for f in sorted(cells)], fits(r) if fits else None) for r, y, cells in rows]
+    out = spark.createDataFrame(table, "row_id long, label double, indices array<long>, values array<double>, fits array<long>")
+    return out if fits else out.drop("fits")
+
+
+def _plain_rounds(rows, s, after=0, start=None):
+    """All rounds of a fit on a dense matrix: coefficients by feature id, and the objective after each round."""
+    ids = sorted({f for _, _, cells in rows for f in cells})
+    a = np.array([[cells.get(f, 0.0) for f in ids] for _, _, cells in rows])
+    b, n = np.array([y for _, y, _ in rows]), len(rows)
+    coefs = np.array([(start or {}).get(f, 0.0) for f in ids])
+    objectives = []
+    for rnd in range(after + 1, s.rounds + 1):
+        changes = np.zeros(len(ids))
+        for block in range(s.num_blocks):
+            own = [j for j, f in enumerate(ids) if f % s.num_blocks == block]
+            v, c = b - a @ coefs, coefs.copy()
+            for step in range(1, s.steps + 1) if own else ():
+                j = own[int(hashlib.md5(f"{s.seed}:{rnd}:{block}:{step}".encode()).hexdigest()[:8], 16) % len(own)]
+                q = s.num_blocks * a[:, j] @ a[:, j]
+                z = a[:, j] @ v + q * c[j]
+                new = np.sign(z) * max(abs(z) - n * s.lam * s.eta, 0) / (q + n * s.lam * (1 - s.eta))
+                v -= s.num_blocks * (new - c[j]) * a[:, j]
+                c[j] = new
+            changes += c - coefs
+        coefs = coefs + changes
+        r = b - a @ coefs
+        objectives.append(r @ r / (2 * n) + s.lam * (s.eta * abs(coefs).sum() + (1 - s.eta) / 2 * coefs @ coefs))
+    return dict(zip(ids, coefs)), objectives
+
+
+def _made_up_rows(seed, n=60, width=40):
+    """Rows of a few cells each; feature 7 stands in every row, and one row has no other."""
+    rng = np.random.default_rng(seed)
+    rows = []
+    for r in range(n):
+        cells = {int(f): float(rng.normal()) for f in rng.choice(width, 0 if r == 3 else rng.integers(1, 9), replace=False)} | {7: 1.0 + r % 3}
+        rows.append((r * 10, float(sum(v * (f % 4 == 0) for f, v in cells.items()) + rng.normal() / 5), cells))
+    return rows
+
+
+def test_rounds_of_several_fits_on_one_matrix_equal_the_plain_version(spark):
+    """Each fit has settings and rows of its own. One has a single block, and one goes through all its features."""
+    rows = _made_up_rows(1)
+    settings = [FitSettings(1, 0.02, 1.0, 4, 3, 6, 5, 2), FitSettings(2, 0.01, 0.5, 1, 9, 5, 0, 2), FitSettings(5, 0.0, 1.0, 3, 40, 3, 2, 1),
+                FitSettings(9, 0.3, 0.0, 64, 1, 4, 7, 0)]
+    uses = lambda r: [i for i, k in ((1, 2), (2, 3), (5, 1), (9, 7)) if r // 10 % k == 0]
+    result = train(spark, _examples(spark, rows, uses).repartition(5), settings)
+    got = {}
+    for r in result.coefficients.collect():
+        got.setdefault(r["fit_id"], {})[r["feature_id"]] = r["coef"]
+    trace = {(r["fit_id"], r["round"]): r["objective"] for r in result.trace.collect()}
+    for s in settings:
+        coefs, objectives = _plain_rounds([row for row in rows if s.fit_id in uses(row[0])], s)
+        assert got[s.fit_id] == pytest.approx({f: c for f, c in coefs.items() if c}, abs=1e-11)
+        reported = range(s.eval_every, s.rounds + 1, s.eval_every) if s.eval_every else []
+        assert {t: v for (fit, t), v in trace.items() if fit == s.fit_id} == pytest.approx({t: objectives[t - 1] for t in reported})
+
+
+def test_identical_columns_need_sigma_equal_to_blocks(spark):
     rows = [(0, 1.0, {0: 1.0, 1: 1.0, 2: 1.0}), (1, 1.0, {0: 1.0, 1: 1.0, 2: 1.0})]
-    ent, lab = _tables(spark, rows)
-    res = train(spark, ent, lab, [FitSettings(0, 0.0, 1.0, 3, 1, 4, 0, 1)], mode=mode)
+    res = train(spark, _examples(spark, rows), [FitSettings(0, 0.0, 1.0, 3, 1, 4, 0, 1)])
     coefs = {r["feature_id"]: r["coef"] for r in res.coefficients.collect()}
     assert coefs == pytest.approx({0: 1 / 3, 1: 1 / 3, 2: 1 / 3})
     assert [r["objective"] for r in res.trace.orderBy("round").collect()] == pytest.approx([0.0] * 4, abs=1e-15)
 
 
-@pytest.mark.parametrize("mode", ["broadcast", "table"])
-def test_embedding_lasso_objectives(spark, small, mode):
+def test_embedding_lasso_objectives(spark, small):
     ent, lab = derived.embedding_problem(spark.read.parquet(f"{small}/embeddings.parquet"))
     m = fit_elastic_net(spark, ent, lab, lam=0.01, eta=1.0, num_blocks=4, local_fraction=1.0, rounds=5,
-                        seed=0, num_features=64, eval_every=1, mode=mode)
+                        seed=0, num_features=64, eval_every=1)
     trace = [r["objective"] for r in m.trace.orderBy("round").collect()]
     assert trace[0] == pytest.approx(14.519040523, abs=1e-9)
     assert trace[4] == pytest.approx(14.156561895, abs=1e-9)
@@ -99,41 +157,19 @@ def test_embedding_lasso_objectives(spark, small, mode):
     assert m.coefficients.count() == 48
 
 
-def test_modes_agree_and_residuals_stay_consistent(spark, small):
-    p = datasets.lines_problem(spark, small)
-    out = {}
-    for mode in ("broadcast", "table"):
-        m = fit_elastic_net(spark, p.entries, p.labels, lam=0.01, eta=0.5, num_blocks=4, local_fraction=0.1,
-                            rounds=3, seed=3, num_features=20000, eval_every=1, mode=mode)
-        out[mode] = ({r["feature_id"]: r["coef"] for r in m.coefficients.collect()},
-                     [r["objective"] for r in m.trace.orderBy("round").collect()], m)
-    a, b = out["broadcast"][0], out["table"][0]
-    assert set(a) == set(b) and all(abs(a[k] - b[k]) < 1e-12 for k in a)
-    assert out["broadcast"][1] == pytest.approx(out["table"][1], abs=1e-12)
-    m = out["broadcast"][2]
-    want = {r["row_id"]: r["residual"] for r in matrix.update_residuals(p.entries, p.labels, m.coefficients).collect()}
-    got = {r["row_id"]: r["residual"] for r in m.result.residuals.collect()}
-    assert got.keys() == want.keys()
-    assert max(abs(got[k] - want[k]) for k in got) < 1e-9
-
-
-def test_rounds_of_a_single_block_at_a_stretch_equal_single_rounds(spark, small):
-    entries, labels = derived.embedding_problem(spark.read.parquet(f"{small}/embeddings.parquet"))
-    tables = [t.withColumn("fit_id", F.lit(5).cast("long")) for t in (entries, labels)]
-    settings = [FitSettings(5, 0.01, 0.8, 1, 20, 7, 3, 3)]
-    runs = [train(spark, *tables, settings, mode=mode) for mode in ("broadcast", "table")]
-    coefs, want = [{r["feature_id"]: r["coef"] for r in run.coefficients.collect()} for run in runs]
-    assert coefs == pytest.approx(want, abs=1e-12) and coefs
-    traces = [[(r["round"], r["objective"]) for r in run.trace.orderBy("round").collect()] for run in runs]
-    assert [t for t, _ in traces[0]] == [3, 6]
-    assert np.allclose(traces[0], traces[1], rtol=1e-12)
-
-
-@pytest.mark.parametrize("mode", ["broadcast", "table"])
-def test_resume_equals_uninterrupted(spark, small, scratch, mode):
+def test_training_on_text_equals_the_plain_version(spark, small):
+    examples = datasets.lines_problem(spark, small).examples
+    rows = [(r["row_id"], r["label"], dict(zip(r["indices"], r["values"]))) for r in examples.collect()]
+    m = fit_examples(spark, examples, lam=0.01, eta=0.5, num_blocks=4, local_fraction=0.1, rounds=3, seed=3, num_features=20000, eval_every=1)
+    coefs, objectives = _plain_rounds(rows, m.settings)
+    assert {r["feature_id"]: r["coef"] for r in m.coefficients.collect()} == pytest.approx({f: c for f, c in coefs.items() if c}, abs=1e-11)
+    assert [r["objective"] for r in m.trace.orderBy("round").collect()] == pytest.approx(objectives, rel=1e-12)
+
+
+def test_resume_equals_uninterrupted(spark, small, scratch):
     p = datasets.dense_problem(spark, small)
     kw = dict(lam=0.01, eta=1.0, num_blocks=4, local_fraction=1.0, rounds=5, seed=0, num_features=32,
-              eval_every=0, mode=mode)
+              eval_every=0)
     whole = {r["feature_id"]: r["coef"] for r in fit_elastic_net(spark, p.entries, p.labels, **kw).coefficients.collect()}
     folder = f"file://{scratch}/state"
     first = fit_elastic_net(spark, p.entries, p.labels, state_dir=folder, stop_after=2, **kw)
@@ -155,13 +191,11 @@ def test_warm_start_does_not_increase_objective(spark, small):
 
 
 def test_invalid_settings_and_empty_data_are_refused(spark):
-    ent, lab = _tables(spark, TRAIN)
-    with pytest.raises(ValueError):
-        train(spark, ent, lab, [FitSettings(0, -1.0, 1.0, 2, 1, 1, 0, 0)])
-    with pytest.raises(ValueError):
-        train(spark, ent, lab, [FitSettings(0, 0.1, 1.5, 2, 1, 1, 0, 0)])
+    for settings in (FitSettings(0, -1.0, 1.0, 2, 1, 1, 0, 0), FitSettings(0, 0.1, 1.5, 2, 1, 1, 0, 0)):
+        with pytest.raises(ValueError):
+            train(spark, _examples(spark, TRAIN), [settings])
     with pytest.raises(ValueError):
-        train(spark, ent.limit(0), lab.limit(0), [FitSettings(0, 0.1, 1.0, 2, 1, 1, 0, 0)])
+        train(spark, _examples(spark, TRAIN).limit(0), [FitSettings(0, 0.1, 1.0, 2, 1, 1, 0, 0)])
 
 
 def test_exact_ridge_matches_normal_equations(spark, small):
