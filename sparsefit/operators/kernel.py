@@ -23,17 +23,21 @@ def drawn_places(seed: int, rnd: int, block: int, steps: int, size: int) -> np.n
 
 
 class BlockSums:
-    """The sums of one block: feature ``u`` has the products ``values[start[u]:start[u + 1]]`` with the features ``others[…]``."""
+    """The sums of one block: each feature's squared norm, the features it stands with in a row, and its products with them."""
 
-    def __init__(self, size: int, i: np.ndarray, j: np.ndarray, total: np.ndarray):
+    def __init__(self, norms: np.ndarray, others: list[np.ndarray], values: list[np.ndarray]):
+        self.norms, self.others, self.values = norms, others, values
+
+    @classmethod
+    def of_pairs(cls, size: int, i: np.ndarray, j: np.ndarray, total: np.ndarray) -> BlockSums:
         """From the products of pairs ``i`` ≤ ``j`` of ``size`` features."""
         apart = i != j
-        one, other = np.concatenate([i, j[apart]]), np.concatenate([j, i[apart]])
+        one, other = np.concatenate([i, j[apart]]), np.concatenate([j, i[apart]]).astype(np.int32)
         order = np.argsort(one, kind="stable")
-        self.start = np.searchsorted(one[order], np.arange(size + 1))
-        self.others, self.values = other[order], np.concatenate([total, total[apart]])[order]
-        self.norms = np.zeros(size)
-        self.norms[i[~apart]] = total[~apart]
+        ends = np.searchsorted(one[order], np.arange(1, size))
+        norms = np.zeros(size)
+        norms[i[~apart]] = total[~apart]
+        return cls(norms, np.split(other[order], ends), np.split(np.concatenate([total, total[apart]])[order], ends))
 
     def descend(self, draws: np.ndarray, products: np.ndarray, coefs: np.ndarray, lam: float, eta: float, sigma: float, n: float) -> None:
         """Take the drawn coordinate steps in order, changing ``products`` and ``coefs`` in place.
@@ -51,8 +55,7 @@ class BlockSums:
             z = products[u] + scaled * old
             new = math.copysign(abs(z) - threshold, z) / (scaled + ridge) if abs(z) > threshold else 0.0
             if new != old:
-                here = slice(self.start[u], self.start[u + 1])
-                products[self.others[here]] -= sigma * (new - old) * self.values[here]
+                products[self.others[u]] -= sigma * (new - old) * self.values[u]
                 coefs[u] = new
 
 

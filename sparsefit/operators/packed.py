@@ -16,6 +16,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: For each loss, from labels and predictions: the loss of each row, how strongly the row pulls its prediction up
+#: (the negative slope), and the curvature. Labels are 1 and −1 for ``logistic``, and counts for ``poisson``.
+LOSSES = {
+    "squared": lambda b, m: ((b - m) ** 2 / 2, b - m, np.ones(len(b))),
+    "logistic": lambda b, m: (np.logaddexp(0, -b * m), b / (1 + np.exp(b * m)), 1 / ((1 + np.exp(m)) * (1 + np.exp(-m)))),
+    "poisson": lambda b, m: (np.exp(m) - b * m, b - np.exp(m), np.exp(m)),
+}
+
 PACKED = "rows binary, labels binary, members binary, at binary, features binary, values binary"
 #: Products of two cells of a row that a task holds before it adds them up.
 PAIRS = 1 << 21
@@ -50,10 +58,11 @@ class Run:
         for name, kind in kinds.items():
             setattr(self, name, np.frombuffer(batch[name][i].as_buffer(), kind))
 
-    def residuals(self, coefs: np.ndarray, used: np.ndarray) -> np.ndarray:
-        """``b − Aα`` of the rows whose members are ``used``, and 0 for others."""
-        sums = np.bincount(self.at, self.values * coefs[self.features], len(self.labels))
-        return np.where(used[self.members], self.labels - sums, 0.0)
+    def rates(self, coefs: np.ndarray, used: np.ndarray, loss: str) -> list[np.ndarray]:
+        """Loss, pull and curvature of the rows whose members are ``used``, and 0 for others."""
+        predicted = np.bincount(self.at, self.values * coefs[self.features], len(self.labels))
+        with np.errstate(over="ignore"):
+            return [np.where(used[self.members], rate, 0.0) for rate in LOSSES[loss](self.labels, predicted)]
 
 
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
@@ -62,27 +71,27 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
             yield Run(batch, i)
 
 
-def residual_sums(packed: DataFrame, fits: dict, wanted: dict) -> DataFrame:
-    """For each fit, the products of its ``wanted`` features with the residual, and the residual's squares.
+def residual_sums(packed: DataFrame, fits: dict, wanted: dict, loss: str = "squared") -> DataFrame:
+    """For each fit, the products of its ``wanted`` features with the rows' pulls, which are the residuals of squared loss.
 
     ``fits[fit_id]`` holds the coefficients and the members that the fit uses; ``wanted[fit_id]`` holds places
     of features and their blocks. Returns ``fit_id``, ``block_id``, ``feature``, ``total``; in block −1, feature −1
-    has the sum of ``r²`` and feature −2 the sum of ``r·b``.
+    has the sum of the losses and feature −2 that of the pulls' products with the labels.
     """
     shared = packed.sparkSession.sparkContext.broadcast((fits, wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fits, wanted = shared.value
         sums = {fit: np.zeros(len(coefs)) for fit, (coefs, _) in fits.items()}
-        squares = {fit: np.zeros(2) for fit in fits}
+        whole = {fit: np.zeros(2) for fit in fits}
         for part in runs(batches):
             for fit, (coefs, used) in fits.items():
-                residual = part.residuals(coefs, used)
-                squares[fit] += residual @ residual, residual @ part.labels
+                losses, pull, _ = part.rates(coefs, used, loss)
+                whole[fit] += losses.sum(), pull @ part.labels
                 if len(wanted[fit][0]):
-                    sums[fit] += np.bincount(part.features, part.values * residual[part.at], len(coefs))
+                    sums[fit] += np.bincount(part.features, part.values * pull[part.at], len(coefs))
         for fit, (features, blocks) in wanted.items():
-            total = np.concatenate([squares[fit], sums[fit][features]])
+            total = np.concatenate([whole[fit], sums[fit][features]])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(total), fit, np.int64)), pa.array(np.concatenate([[-1, -1], blocks]).astype(np.int32)),
                  pa.array(np.concatenate([[-1, -2], features]).astype(np.int32)), pa.array(total)],
@@ -92,16 +101,18 @@ def residual_sums(packed: DataFrame, fits: dict, wanted: dict) -> DataFrame:
             .groupBy("fit_id", "block_id", "feature").agg(F.sum("total").alias("total")))
 
 
-def feature_products(packed: DataFrame, feature_ids: np.ndarray, drawn: dict[int, np.ndarray]) -> DataFrame:
+def feature_products(packed: DataFrame, feature_ids: np.ndarray, drawn: dict[int, np.ndarray],
+                     curved: tuple[np.ndarray, str] | None = None) -> DataFrame:
     """``xᵢ·xⱼ`` for any two features of one block that stand in a row together.
 
-    ``drawn[k]`` marks the features that matter to fits of ``k`` blocks. Returns ``member``, ``num_blocks``,
+    ``drawn[k]`` marks the features that matter to fits of ``k`` blocks. With ``curved``, coefficients and a
+    loss, each row counts by its curvature there. Returns ``member``, ``num_blocks``,
     ``i`` ≤ ``j`` and ``total``.
     """
-    shared = packed.sparkSession.sparkContext.broadcast((feature_ids, drawn))
+    shared = packed.sparkSession.sparkContext.broadcast((feature_ids, drawn, curved))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        feature_ids, drawn = shared.value
+        feature_ids, drawn, curved = shared.value
         size = len(feature_ids)
 
         def added(found: list, k: int) -> pa.RecordBatch:
@@ -113,15 +124,16 @@ def feature_products(packed: DataFrame, feature_ids: np.ndarray, drawn: dict[int
                                               ["member", "num_blocks", "i", "j", "total"])
 
         for part in runs(batches):
+            weights = part.rates(curved[0], np.ones(1 + part.members.max(initial=0), bool), curved[1])[2] if curved else np.ones(len(part.labels))
             for k, marked in drawn.items():
                 cells = np.flatnonzero(marked[part.features])
                 cells = cells[np.lexsort((part.features[cells], feature_ids[part.features[cells]] % k, part.at[cells]))]
                 place = part.at[cells].astype(np.int64) * k + feature_ids[part.features[cells]] % k
-                feature, value = part.features[cells].astype(np.int64), part.values[cells]
+                feature, value, weight = part.features[cells].astype(np.int64), part.values[cells], weights[part.at[cells]]
                 member = part.members[part.at[cells]].astype(np.int64) * size * size
                 found, first, apart = [], np.arange(len(cells)), 0
                 while len(first):
-                    found.append((member[first] + feature[first] * size + feature[first + apart], value[first] * value[first + apart]))
+                    found.append((member[first] + feature[first] * size + feature[first + apart], weight[first] * value[first] * value[first + apart]))
                     apart += 1
                     first = first[first + apart < len(cells)]
                     first = first[place[first] == place[first + apart]]
@@ -144,7 +156,7 @@ def residual_rows(packed: DataFrame, fits: dict) -> DataFrame:
             for fit, (coefs, used) in shared.value.items():
                 own = used[part.members]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(own.sum(), fit, np.int64)), pa.array(part.rows[own]),
-                                                  pa.array(part.residuals(coefs, used)[own])], ["fit_id", "row_id", "residual"])
+                                                  pa.array(part.rates(coefs, used, "squared")[1][own])], ["fit_id", "row_id", "residual"])
 
     return packed.mapInArrow(run, "fit_id long, row_id long, residual double")
 

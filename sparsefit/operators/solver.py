@@ -61,7 +61,7 @@ def _block_changes(params: dict):
         products[place(i[kind == PRODUCT])] = total[kind == PRODUCT]
         pairs = kind == PAIR
         start = coefs.copy()
-        BlockSums(len(features), place(i[pairs]), place(j[pairs]), total[pairs]).descend(sequence, products, coefs, *params[fit_id])
+        BlockSums.of_pairs(len(features), place(i[pairs]), place(j[pairs]), total[pairs]).descend(sequence, products, coefs, *params[fit_id])
         size = len(features)
         return pa.table({"fit_id": np.full(size, fit_id), "block_id": np.full(size, block_id, np.int32),
                          "feature_id": features, "delta": coefs - start + 0.0})

@@ -151,8 +151,23 @@ class Matrix:
 
 
 def block_sums(spark: SparkSession, matrix: Matrix, fits: list[Fit], after: int) -> DataFrame:
-    """For each fit and block, the products of the features that the coming rounds draw; kept by block."""
+    """For each fit and block, the products of the features that the coming rounds draw.
+
+    A row holds one feature's norm and its products with others, as bytes that the rounds read in place.
+    """
     drawn, of_fit = {}, []
+    blocks = spark.sparkContext.broadcast({fit.settings.fit_id: fit.blocks for fit in fits})
+
+    def by_feature(key: tuple, pairs: pa.Table) -> pa.Table:
+        fit_id, block = (k.as_py() for k in key)
+        features = blocks.value[fit_id][block]
+        place = lambda column: np.searchsorted(features, column.to_numpy())
+        sums = BlockSums.of_pairs(len(features), place(pairs["i"]), place(pairs["j"]), pairs["total"].to_numpy())
+        drawn = np.flatnonzero(sums.norms)
+        of_drawn = lambda arrays: pa.array([arrays[u].tobytes() for u in drawn], pa.binary())
+        return pa.table({"fit_id": np.full(len(drawn), fit_id), "block_id": np.full(len(drawn), block, np.int32), "feature": drawn,
+                         "norm": sums.norms[drawn], "others": of_drawn(sums.others), "products": of_drawn(sums.values)})
+
     for fit in fits:
         k = fit.settings.num_blocks
         marked = drawn.setdefault(k, np.zeros(len(matrix.feature_ids), bool))
@@ -164,6 +179,8 @@ def block_sums(spark: SparkSession, matrix: Matrix, fits: list[Fit], after: int)
     block = F.pmod("feature_id", "num_blocks").cast("int").alias("block_id")
     return (packed.feature_products(matrix.packed, matrix.feature_ids, drawn).join(F.broadcast(users), ["num_blocks", "member"])
             .join(spark.createDataFrame(ids), "i").groupBy("fit_id", block, "i", "j").agg(F.sum("total").alias("total"))
+            .groupBy("fit_id", "block_id")
+            .applyInArrow(by_feature, "fit_id long, block_id int, feature long, norm double, others binary, products binary")
             .repartition("fit_id", "block_id").persist())
 
 
@@ -181,17 +198,23 @@ def solve_round(matrix: Matrix, sums: DataFrame, fits: list[Fit], rounds: dict[i
     products = packed.residual_sums(matrix.packed, {i: (fit.coefs, fit.used) for i, fit in by_id.items()}, wanted)
     shared = sums.sparkSession.sparkContext.broadcast((by_id, rounds))
 
-    def steps(key: tuple, pairs: pa.Table, products: pa.Table) -> pa.Table:
+    def steps(key: tuple, sums: pa.Table, products: pa.Table) -> pa.Table:
         fits, rounds = shared.value
         fit_id, block = (k.as_py() for k in key)
         if not products.num_rows:
             return pa.table({"fit_id": pa.array([], pa.int64()), "feature": pa.array([], pa.int32()), "coef": pa.array([], pa.float64())})
         fit, s = fits[fit_id], fits[fit_id].settings
         features = fit.blocks[block]
-        place = lambda column: np.searchsorted(features, column.to_numpy())
-        block_sums = BlockSums(len(features), place(pairs["i"]), place(pairs["j"]), pairs["total"].to_numpy())
         current, coefs = np.zeros(len(features)), fit.coefs[features]
-        current[place(products["feature"])] = products["total"].to_numpy()
+        current[np.searchsorted(features, products["feature"].to_numpy())] = products["total"].to_numpy()
+        norms, others, values = np.zeros(len(features)), [None] * len(features), [None] * len(features)
+        drawn = np.zeros(len(features), bool)
+        drawn[fit.drawn_in(rounds[fit_id], block)] = True
+        sums = sums.filter(pa.array(drawn[sums["feature"].to_numpy()]))
+        norms[sums["feature"].to_numpy()] = sums["norm"].to_numpy()
+        for u, other, value in zip(sums["feature"].to_pylist(), sums["others"], sums["products"], strict=True):
+            others[u], values[u] = np.frombuffer(other.as_buffer(), np.int32), np.frombuffer(value.as_buffer())
+        block_sums = BlockSums(norms, others, values)
         for rnd in rounds[fit_id]:
             block_sums.descend(fit.draws(rnd, block), current, coefs, s.lam, s.eta, float(s.num_blocks), float(fit.n))
         changed = coefs != fit.coefs[features]
@@ -215,7 +238,7 @@ def measure(matrix: Matrix, fits: list[Fit], gap: bool = False) -> dict[int, dic
     for fit in fits:
         s, own = fit.settings, found.filter(pc.equal(found["fit_id"], fit.settings.fit_id))
         total = dict(zip(own["feature"].to_pylist(), own["total"].to_pylist(), strict=True))
-        squares, fitted = total.pop(-1, 0.0), total.pop(-2, 0.0)
+        squares, fitted = 2 * total.pop(-1, 0.0), total.pop(-2, 0.0)
         out[s.fit_id] = {"squares": squares, "objective": squares / (2 * fit.n) + fit.penalty()}
         if gap:
             g = np.abs([*total.values(), 0.0]) / fit.n

@@ -312,13 +312,6 @@ def select_best_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- converged solutions --------------------------------------------------
 
-# Rounds of descent before the exact active-set pass; it corrects a rough start,
-# so the descent only needs to find roughly the right features.
-POLISH_AFTER_ROUNDS = 60
-
-# Ridge share added when a lasso's active system is singular.
-RIDGE_EPSILON = 1e-7
-
 def fit_until_gap(spark: SparkSession, data_dir: str, lam: float = 0.01, rel_gap: float = 1e-9,
                   max_rounds: int = 500) -> DataFrame:
     """Lasso on the dense vectors, stopped at the first round whose duality gap is certified small."""
@@ -326,73 +319,15 @@ def fit_until_gap(spark: SparkSession, data_dir: str, lam: float = 0.01, rel_gap
     zero = p.labels.agg((F.sum(F.col("label") ** 2) / (2.0 * F.count(F.lit(1)))).alias("z")).collect()[0]["z"]
     model = fit_examples(spark, p.examples, lam=lam, eta=1.0, num_blocks=1, local_fraction=8.0,
                             rounds=max_rounds, seed=0, num_features=32, eval_every=0,
-                            gap_tolerance=rel_gap * float(zero))
+                         gap_tolerance=rel_gap * float(zero))
+    if model.result.gaps[0] > rel_gap * float(zero):
+        raise RuntimeError(f"the duality gap is still {model.result.gaps[0]:.3g} after {max_rounds} rounds")
     feats = spark.range(32).select(F.col("id").alias("feature_id"))
     return (feats.join(model.coefficients, "feature_id", "left")
             .select("feature_id", F.coalesce("coef", F.lit(0.0)).alias("coef"),
                     F.lit(int(model.rounds)).alias("rounds")))
 
 
-def lasso_optimal_objective(spark: SparkSession, data_dir: str, lam: float = 0.01, rel_gap: float = 1e-4,
-                            max_rounds: int = 400) -> DataFrame:
-    """The minimum lasso objective on the training text.
-
-    Block coordinate descent runs to a moderate duality gap, then an
-    active-set pass solves the optimality conditions exactly (see
-    :mod:`sparsefit.plans.active_set`); if the active set is too large for
-    that, descent continues until the gap is within 1e-8 of the all-zero
-    objective.
-    """
-    from sparsefit.plans.active_set import polish
-    p = datasets.lines_problem(spark, data_dir)
-    entries = p.entries.persist()
-    zero = p.labels.agg((F.sum(F.col("label") ** 2) / (2.0 * F.count(F.lit(1)))).alias("z")).collect()[0]["z"]
-    settings = dict(lam=lam, eta=1.0, num_blocks=8, local_fraction=1.0, seed=0, num_features=LINES_WIDTH,
-                    eval_every=0, gap_every=5)
-    model = fit_elastic_net(spark, entries, p.labels, rounds=min(max_rounds, POLISH_AFTER_ROUNDS),
-                            gap_tolerance=rel_gap * float(zero), **settings)
-    coefs = polish(spark, entries, p.labels, model.coefficients, lam, 1.0)
-    if coefs is None:
-        # A singular active system (more active features than independent rows):
-        # the minimizer with a tiny ridge term λε/2‖α‖² is unique, and its lasso
-        # objective exceeds the minimum by at most λε/2‖α*‖².
-        coefs = polish(spark, entries, p.labels, model.coefficients, lam, 1.0 - RIDGE_EPSILON)
-    if coefs is None:
-        model = fit_elastic_net(spark, entries, p.labels, rounds=max_rounds, gap_tolerance=1e-8 * float(zero),
-                                init_coefficients=model.coefficients, **settings)
-        coefs = model.coefficients
-    resid = matrix.update_residuals(entries, p.labels, coefs)
-    obj = matrix.objective(resid.select("row_id", "residual"), coefs, lam, 1.0)
-    n = p.labels.agg(F.count(F.lit(1)).alias("n"))
-    return matrix._one_row_join(n, obj).select("n", "objective")
-
-
-def elastic_net_converged(spark: SparkSession, data_dir: str, lam: float = 0.01, eta: float = 0.7,
-                          rel_gap: float = 1e-4, max_rounds: int = 300) -> DataFrame:
-    """The elastic-net minimizer on the long-form matrix.
-
-    Block coordinate descent runs until the duality gap is within ``rel_gap``
-    of the all-zero objective; an active-set pass then solves the optimality
-    conditions exactly (see :mod:`sparsefit.plans.active_set`).  If the
-    active set is too large for that, descent continues from where it stopped
-    until the gap is negligible.
-    """
-    from sparsefit.plans.active_set import polish
-    p = datasets.cells_problem(spark, data_dir)
-    entries = p.entries.persist()
-    zero = p.labels.agg((F.sum(F.col("label") ** 2) / (2.0 * F.count(F.lit(1)))).alias("z")).collect()[0]["z"]
-    settings = dict(lam=lam, eta=eta, num_blocks=8, local_fraction=1.0, seed=0, num_features=None, eval_every=0,
-                    gap_every=5)
-    model = fit_elastic_net(spark, entries, p.labels, rounds=min(max_rounds, POLISH_AFTER_ROUNDS),
-                            gap_tolerance=rel_gap * float(zero), **settings)
-    exact = polish(spark, entries, p.labels, model.coefficients, lam, eta)
-    if exact is not None:
-        return exact.select("feature_id", "coef")
-    model = fit_elastic_net(spark, entries, p.labels, rounds=max_rounds, gap_tolerance=1e-15 * float(zero),
-                            init_coefficients=model.coefficients, **settings)
-    return model.coefficients.select("feature_id", "coef")
-
-
 def fit_ridge_converged(spark: SparkSession, data_dir: str, lam: float = 0.01) -> DataFrame:
     """The exact ridge solution on the dense vectors: ``(AᵀA/n + λI) α = Aᵀb/n``.
 
