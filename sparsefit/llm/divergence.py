@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +21,7 @@ TOP = 10
 #: Counted terms that a task holds before it passes them on.
 HELD_TERMS = 500_000
 #: Terms of one language that a task compares between all sources, and terms of one source that it ranks.
-COMPARED_TERMS, RANKED_TERMS = 1024, 32768
+COMPARED_TERMS, RANKED_TERMS = 1024, 8192
 STEP = 512
 
 #: A term's smoothed share of a group's words in billionths, and how much two shares differ. Both are exact.
@@ -35,28 +35,28 @@ def term_counts(docs: DataFrame) -> DataFrame:
     One more row for each group, without a term, stands for the group itself.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, documents = Counter(), Counter()
-
-        def rows() -> pa.RecordBatch:
-            langs, sources, terms = zip(*counts, strict=True)
-            held = [documents[key] for key in counts]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(sources, pa.string()), pa.array(terms, pa.binary()).cast(pa.string()),
-                 pa.array([*counts.values()], pa.int64()), pa.array(held, pa.int64())],
-                ["lang", "source", "term", "count", "documents"])
+        counts, documents = defaultdict(Counter), defaultdict(Counter)
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for (lang, source), found in counts.items():
+                held = documents[lang, source]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(found), pa.string()), pa.array([source] * len(found), pa.string()),
+                     pa.array([*found], pa.binary()).cast(pa.string()), pa.array([*found.values()], pa.int64()),
+                     pa.array([held[term] for term in found], pa.int64())],
+                    ["lang", "source", "term", "count", "documents"])
+            counts.clear()
+            documents.clear()
 
         for batch in batches:
             for lang, source, text in zip(*[column.to_pylist() for column in batch.columns], strict=True):
-                counts[lang, source, None] += 1
-                for term, n in Counter(match[0] for match in TERM.finditer(text.lower())).items():
-                    counts[lang, source, term] += n
-                    documents[lang, source, term] += 1
-                if len(counts) > HELD_TERMS:
-                    yield rows()
-                    counts.clear()
-                    documents.clear()
-        if counts:
-            yield rows()
+                terms = TERM.findall(text.lower())
+                counts[lang, source].update(terms)
+                counts[lang, source][None] += 1
+                documents[lang, source].update(set(terms))
+            if sum(map(len, counts.values())) > HELD_TERMS:
+                yield from rows()
+        yield from rows()
 
     known = lambda name: F.coalesce(F.col(name), F.lit(""))
     return (docs.select(known("lang"), known("source"), known("text").cast("binary"))
