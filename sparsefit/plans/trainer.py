@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 import time
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,14 +198,12 @@ def solve_round(matrix: Matrix, sums: DataFrame, fits: list[Fit], rounds: dict[i
         blocks = np.repeat([*fit.blocks], [len(f) for f in found])
         wanted[fit_id] = np.concatenate([np.empty(0, np.int64), *found]), blocks
     products = packed.residual_sums(matrix.packed, {i: (fit.coefs, fit.used) for i, fit in by_id.items()}, wanted)
-    shared = sums.sparkSession.sparkContext.broadcast((by_id, rounds))
 
     def steps(key: tuple, sums: pa.Table, products: pa.Table) -> pa.Table:
-        fits, rounds = shared.value
         fit_id, block = (k.as_py() for k in key)
         if not products.num_rows:
             return pa.table({"fit_id": pa.array([], pa.int64()), "feature": pa.array([], pa.int32()), "coef": pa.array([], pa.float64())})
-        fit, s = fits[fit_id], fits[fit_id].settings
+        fit, s = by_id[fit_id], by_id[fit_id].settings
         features = fit.blocks[block]
         current, coefs = np.zeros(len(features)), fit.coefs[features]
         current[np.searchsorted(features, products["feature"].to_numpy())] = products["total"].to_numpy()
@@ -407,3 +407,7 @@ def train(spark: SparkSession, examples: DataFrame, settings: list[FitSettings],
     return FitResult(coefficient_table(spark, matrix, fits), state.trace() if state else spark.createDataFrame(reports, TRACE_SCHEMA),
                      {f.settings.fit_id: f.done for f in fits}, all(f.stopped or f.done >= f.settings.rounds for f in fits),
                      gaps, errors, {f.settings.fit_id: f.n for f in fits})
+
+
+# Tasks get these classes by value, so executors need only NumPy and PyArrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
