@@ -21,8 +21,8 @@ def _slot(key: Column, slots: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(slots)) + 1
 
 
-def repeat_filter(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """First pass: a Bloom filter of the slots that two or more rows' keys fall into.
+def repeat_filter(keys: DataFrame, key: str, least: int = 2) -> tuple[DataFrame, int]:
+    """First pass: a Bloom filter of the slots that ``least`` or more rows' keys fall into.
 
     Returns one row per 4 KB piece of the filter (``_piece``, ``_bits``) and the number of
     slots. Slots grow with the rows up to 128 MB of filter, which bounds what is broadcast.
@@ -30,7 +30,7 @@ def repeat_filter(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
     """
     slots = min(max(keys.count(), 1) * BITS_PER_ROW, MAX_FILTER_BITS)
     taken = (keys.groupBy(_slot(F.col(key), slots).alias("slot")).agg(F.count("*").alias("rows"))
-             .where("rows > 1"))
+             .where(F.col("rows") >= least))
     pieces = (taken.groupBy(F.bitmap_bucket_number("slot").alias("_piece"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits")))
     return pieces, slots
@@ -39,14 +39,14 @@ def repeat_filter(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
 def split_by_filter(rows: DataFrame, key: str, pieces: DataFrame, slots: int) -> tuple[DataFrame, DataFrame]:
     """Second pass: the rows whose key may occur again, and those whose key is surely unique."""
     slot = _slot(F.col(key), slots)
-    bit = F.bitmap_bit_position(slot)
+    bit = F.bitmap_bit_position(F.col("_slot"))
     byte = F.col("_bits").substr((bit / 8).cast("int") + 1, F.lit(1))
     is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (bit % 8).cast("int")) == 1
-    marked = (rows.withColumn("_piece", F.bitmap_bucket_number(slot))
+    whole = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
+    marked = (rows.select(whole.alias("_in"), slot.alias("_slot"), F.bitmap_bucket_number(slot).alias("_piece"))
               .join(F.broadcast(pieces), "_piece", "left")
               .withColumn("_again", F.coalesce(is_set, F.lit(False))))
-    own = [F.col(f"`{c}`") for c in rows.columns]
-    return marked.where("_again").select(*own), marked.where("NOT _again").select(*own)
+    return marked.where("_again").select("_in.*"), marked.where("NOT _again").select("_in.*")
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -73,13 +73,11 @@ def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns whole rows with the columns of ``docs``. Exactly one row of each group stays, also
     where rows repeat their id or have none. Unique texts pass without a shuffle.
     """
-    digest = text_digest(text_col)
-    pieces, slots = repeat_filter(docs.select(digest.alias("_digest")), "_digest")
-    maybe, unique = split_by_filter(docs.withColumn("_digest", digest), "_digest", pieces, slots)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    order = F.struct(F.col(id_col).isNotNull(), F.col(id_col))
-    stay = maybe.groupBy("_digest").agg(F.max_by(row, order).alias("_row")).select("_row.*")
-    return unique.drop("_digest").unionByName(stay)
+    keyed = docs.select(text_digest(text_col).alias("digest"), F.col(id_col).alias("id"), row.alias("row"))
+    maybe, unique = split_by_filter(keyed, "digest", *repeat_filter(keyed.select("digest"), "digest"))
+    stay = maybe.groupBy("digest").agg(F.max_by("row", F.struct(F.col("id").isNotNull(), "id")).alias("row"))
+    return unique.select("row.*").unionByName(stay.select("row.*"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,3 +37,11 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert sorted((r["text"], r["doc_id"]) for r in copies.keep_one_copy(docs).collect()) == [("lone", None), ("same", 1)]
     assert copies.mark_copies(docs).count() == 6
     assert copies.keep_one_copy(docs.limit(0)).count() == copies.mark_copies(docs.limit(0)).count() == 0
+
+
+def test_other_columns_may_have_any_name(spark):
+    names = ["_digest", "_bits", "_piece", "_again", "_slot", "digest", "row", "id"]
+    docs = documents(spark, TEXTS).selectExpr("*", *[f"doc_id + {i} AS {name}" for i, name in enumerate(names)])
+    kept = copies.keep_one_copy(docs)
+    assert kept.columns == docs.columns
+    assert all(r[name] == r["doc_id"] + i for r in kept.collect() for i, name in enumerate(names))

@@ -1,6 +1,7 @@
 """Searches and duplicate detection against brute force on made-up texts and vectors."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -46,6 +47,32 @@ def test_near_copies_meet_behind_earlier_pages_of_their_template(spark):
     assert {i: c for i, c in rows.items() if c != i} == {i: 150 for i in range(151, 156)}
 
 
+def shingles(text):
+    found = text.split()
+    return Counter(tuple(found[i:i + near_copies.SHINGLE_WORDS]) for i in range(max(1, len(found) - near_copies.SHINGLE_WORDS + 1)))
+
+
+def test_near_copies_equal_brute_force(spark):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(6):
+        base = words(rng, 150)
+        for _ in range(25):
+            copy = base[:]
+            for place in rng.sample(range(150), rng.randint(0, 7)):
+                copy[place] = "changed" + str(rng.random())[2:8]
+            texts.append(" ".join(copy))
+    texts += [" ".join(words(rng, 20)) for _ in range(450)]
+    rng.shuffle(texts)
+    counts = [shingles(text) for text in texts]
+    class_of = {r["doc_id"]: r["class_id"] for r in near_copies.mark_near_copies(documents(spark, texts)).collect()}
+    linked = [(i, j) for j in range(len(texts)) for i in range(j)
+              if (counts[i] & counts[j]).total() >= 0.8 * (counts[i] | counts[j]).total()]
+    assert len(linked) > 150
+    assert sum(class_of[i] == class_of[j] for i, j in linked) >= 0.98 * len(linked)
+    assert {i for i, c in class_of.items() if c != i} <= {i for pair in linked for i in pair}
+
+
 def test_shared_passages_are_found_with_their_places(spark):
     rng = random.Random(3)
     passage = words(rng, 70)
