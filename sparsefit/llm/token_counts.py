@@ -6,8 +6,11 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ SPACE = "▁"  # what a space becomes before the text is cut into pieces
 #: A run of spaces and what follows up to the next space. No piece of the vocabulary
 #: holds a space after another character, so no token crosses from one into the next.
 PRE_TOKEN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Texts in which a space doesn't stand between two words, or that hold the space sign themselves.
+SPACE_RUNS = f"^$|^ | $|  |{SPACE}"
 KEPT_PRE_TOKENS = 500_000
 
 
@@ -61,14 +66,32 @@ class PieceCounts(dict):
         return sum(self[word] * n for word, n in frequencies.items())
 
 
+    def totals(self, texts: pa.Array) -> np.ndarray:
+        """Number of pieces of each text. Where single spaces part the words, a whole column is cut at once."""
+        words = pc.split_pattern(texts, " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = [SPACE + word for word in coded.dictionary.to_pylist()]
+        new = [word for word in distinct if word not in self and SPACE not in word[1:]]
+        known = dict(zip(new, (max(len(ids), 1) for ids in self.cut([word[1:] for word in new], num_threads=1)), strict=True))
+        pieces = np.array([known.get(word) or self.get(word, 0) for word in distinct], np.int64)
+        if len(self) + len(known) > KEPT_PRE_TOKENS:
+            self.clear()
+        self.update(islice(known.items(), KEPT_PRE_TOKENS))
+        ends = np.concatenate([[0], np.cumsum(pieces[coded.indices.to_numpy()])])
+        counts = np.diff(ends[np.cumsum([0, *pc.list_value_length(words).to_numpy()])])
+        for row in np.flatnonzero(pc.match_substring_regex(texts, SPACE_RUNS).to_numpy(zero_copy_only=False)):
+            counts[row] = self.total(texts[row].as_py())
+        return counts
+
+
 def token_count(text: Column, model: bytes) -> Column:
     """Number of tokens of a text, without begin, end or other special tokens."""
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counts = PieceCounts(model)
         for texts in batches:
-            yield pd.Series([counts.total(text) for text in texts], dtype="int64")
+            yield pa.array(counts.totals(texts), pa.int64())
 
     return count(text)
 
