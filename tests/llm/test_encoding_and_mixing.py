@@ -1,3 +1,4 @@
+import pyarrow as pa
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,17 +9,24 @@ from tests.llm.rows import documents
 
 MODEL = token_counts.model_bytes()
 LIBRARY = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
+COUNTS = token_counts.PieceCounts(MODEL)
 TRANSDUCER = piece_transducer.PieceTransducer(MODEL)
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from(" ▁aethnosi.,\n\r}){é漢T0"), max_size=30))
 def test_shortest_paths_equal_the_tokenizer(text):
-    ids = TRANSDUCER.encode(text).tolist()
+    ids = TRANSDUCER.encode(text)
     assert ids == LIBRARY.encode(text)
     assert TRANSDUCER.decode(ids) == text.replace("▁", " ")
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(st.sampled_from("  ▁aethno.\n\r漢T0"), max_size=20), max_size=8))
+def test_counts_of_whole_columns_equal_the_tokenizer(texts):
+    assert COUNTS.totals(pa.array(texts, pa.string())).tolist() == [len(LIBRARY.encode(text)) for text in texts]
+
+
 def test_documents_come_back(spark):
     texts = [None, "", "a  b ", "long " * 20_000, "😀"]
     rows = {r["doc_id"]: r for r in piece_transducer.encode_documents(documents(spark, texts), MODEL).collect()}
