@@ -27,9 +27,13 @@ EXAMPLES_SCHEMA = ("file_name string, line_no bigint, label double, indices arra
 QUARANTINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string, reason string"
 
 
-def _stream(spark: SparkSession, source: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(source))
+#: Landed data that a micro-batch takes, however many files hold it.
+BATCH_BYTES = 256 << 20
+
+
+def _stream(spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
 
 
 def _run(df: DataFrame, handler, checkpoint: str) -> None:
@@ -117,7 +121,7 @@ def upsert_targets(spark: SparkSession, source: str, out: str, checkpoint: str)
     """
     current = F.max_by(F.struct("target", "observed_at"),
                        F.struct("observed_at", F.col("target").isNotNull(), "target"))
-    changes = (_stream(spark, source, TARGETS_SCHEMA, files_per_batch=1)
+    changes = (_stream(spark, source, TARGETS_SCHEMA)
                .groupBy("example_id").agg(current.alias("_cur"))
                .select("example_id", F.col("_cur.target").alias("target"), F.col("_cur.observed_at").alias("observed_at")))
     root = out + "/labels"
@@ -144,12 +148,14 @@ def dedupe_cells(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     Sums are additive, so a batch writes only the sums of its own kept rows
     (pre-aggregated, keyed by its batch id so a replay replaces them) and
-    never rewrites earlier batches; :func:`clean_sums` adds them up on read.
+    never rewrites earlier batches; :func:`clean_sums` adds them up on read. The ids
+    are kept the same way, in ``out/seen``, and a batch is held against those of earlier ones.
     """
-    unique = _stream(spark, source, CELLS_SCHEMA).dropDuplicates(["obs_id"])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("reason", cellsrc._fault(width)).persist()
+        seen = sinks.read_earlier(spark, out + "/seen", "obs_id bigint", batch_id)
+        marked = (cellsrc.unique_observations(batch).join(seen, "obs_id", "left_anti")
+                  .withColumn("reason", cellsrc._fault(width)).persist())
+        sinks.write_batch(marked.select("obs_id"), out + "/seen", batch_id)
         sinks.write_batch(marked.filter(F.col("reason").isNotNull())
                           .select("obs_id", "example_id", "feature_id", "value", "reason"),
                           out + "/quarantine", batch_id)
@@ -158,7 +164,7 @@ def dedupe_cells(spark: SparkSession, source: str, out: str, checkpoint: str,
         sinks.write_batch(add, out + "/sums", batch_id)
         marked.unpersist()
 
-    _run(unique, handle, checkpoint)
+    _run(_stream(spark, source, CELLS_SCHEMA), handle, checkpoint)
 
 
 def clean_sums(spark: SparkSession, out: str) -> DataFrame:

@@ -10,6 +10,7 @@ replayed batch produces the same version again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparsefit import session
 
@@ -29,6 +30,11 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root).select(*[c.split()[0] for c in schema.split(",")])
 
 
+def read_earlier(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame:
+    """The outputs of the batches before ``batch_id``, so a replayed batch doesn't find its own."""
+    return read_batches(spark, root, schema + ", batch_id bigint").where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """Newest snapshot version under ``root`` (optionally older than ``before``)."""
     names = [n for n in session.list_dir(spark, root) if n.startswith("batch_id=")]

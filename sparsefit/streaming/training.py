@@ -48,7 +48,7 @@ def train_on_arrival(spark: SparkSession, source: str, out: str, checkpoint: str
         sinks.write_snapshot(spark, fit.coefficients, f"{out}/model", batch_id)
         sinks.write_snapshot(spark, before.union(spark.createDataFrame(progress, PROGRESS_SCHEMA)).coalesce(1), f"{out}/progress", batch_id)
 
-    _run(_stream(spark, source, LINES_SCHEMA), handle, checkpoint)
+    _run(_stream(spark, source, LINES_SCHEMA, files_per_batch=1), handle, checkpoint)
 
 
 def training_progress(spark: SparkSession, out: str) -> DataFrame:
