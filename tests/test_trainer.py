@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparsefit.operators import matrix
+from sparsefit.operators import matrix, packed
 from sparsefit.operators.solver import merge_updates, solve_blocks
 from sparsefit.plans import datasets
 from sparsefit.plans.fit import fit_elastic_net, fit_examples
@@ -138,6 +138,17 @@ def test_rounds_of_several_fits_on_one_matrix_equal_the_plain_version(spark):
         assert {t: v for (fit, t), v in trace.items() if fit == s.fit_id} == pytest.approx({t: objectives[t - 1] for t in reported})
 
 
+def test_products_are_summed_only_for_features_that_may_move(spark, monkeypatch):
+    """Feature 1 starts at right angles to the labels, moves once feature 0 has moved, and feature 2 never does."""
+    asked, summed = [], packed.moving_products
+    monkeypatch.setattr(packed, "moving_products", lambda rows, ids, fits: asked.append(fits[0][2].tolist()) or summed(rows, ids, fits))
+    rows = [(0, 1.0, {0: 2.0, 1: 1.0}), (1, 1.0, {0: 1.0, 1: -1.0}), (2, 0.0, {2: 1.0})]
+    settings = FitSettings(0, 0.01, 1.0, 1, 6, 3, 0, 0)
+    coefs = {r["feature_id"]: r["coef"] for r in train(spark, _examples(spark, rows), [settings]).coefficients.collect()}
+    assert coefs == pytest.approx({f: c for f, c in _plain_rounds(rows, settings)[0].items() if c}, abs=1e-12) and len(coefs) == 2
+    assert asked == [[True, False, False], [True, True, False]]
+
+
 def test_identical_columns_need_sigma_equal_to_blocks(spark):
     rows = [(0, 1.0, {0: 1.0, 1: 1.0, 2: 1.0}), (1, 1.0, {0: 1.0, 1: 1.0, 2: 1.0})]
     res = train(spark, _examples(spark, rows), [FitSettings(0, 0.0, 1.0, 3, 1, 4, 0, 1)])
