@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from sparsefit.llm import near_copies, passages, vector_search
 from tests.llm.rows import documents
@@ -73,6 +74,52 @@ def test_near_copies_equal_brute_force(spark):
     assert {i for i, c in class_of.items() if c != i} <= {i for pair in linked for i in pair}
 
 
+def brute_force_links(texts):
+    counts = [shingles(text) for text in texts]
+    return [(i, j) for j in range(len(texts)) for i in range(j)
+            if (counts[i] & counts[j]).total() >= 0.8 * (counts[i] | counts[j]).total()]
+
+
+def changed(rng, page, n):
+    version = page[:]
+    for place in rng.sample(range(len(page)), n):
+        version[place] = "".join(rng.choices("uvwxyz", k=12))
+    return version
+
+
+def versions_of_one_page(rng, n):
+    """Pairs of near copies: versions of a page that are alike two by two and differ too much from all others."""
+    page = words(rng, 150)
+    firsts = [changed(rng, page, 5) for _ in range(n // 2)]
+    return [" ".join(version) for first in firsts for version in (first, changed(rng, first, 3))]
+
+
+@pytest.mark.parametrize("shingles_per_part", [near_copies.SHINGLES_PER_PART, 9_000])
+def test_no_link_is_lost_among_many_unlike_versions(spark, monkeypatch, shingles_per_part):
+    monkeypatch.setattr(near_copies, "SHINGLES_PER_PART", shingles_per_part)
+    rng = random.Random(8)
+    versions = versions_of_one_page(rng, 300)
+    rng.shuffle(versions)
+    texts = versions + [" ".join(words(rng, 20)) for _ in range(1000)]
+    class_of = {r["doc_id"]: r["class_id"] for r in near_copies.mark_near_copies(documents(spark, texts)).collect()}
+    linked = brute_force_links(versions)
+    assert len(linked) > 100
+    assert all(class_of[i] == class_of[j] for i, j in linked)
+    assert {i for i, c in class_of.items() if c != i} <= {i for pair in linked for i in pair}
+
+
+def test_a_band_gives_links_and_not_pairs(monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_CELLS", 20_000)
+    texts = versions_of_one_page(random.Random(9), 60)
+    codes = {shingle: code for code, shingle in enumerate(sorted(set().union(*map(shingles, texts))))}
+    lists = [np.array(sorted(codes[s] for s in shingles(text).elements()), "u4").tobytes() for text in texts]
+    none = np.empty(0, np.uint64), np.empty(0)
+    expected = np.arange(len(texts))
+    for i, j in brute_force_links(texts) * len(texts):
+        expected[[i, j]] = min(expected[i], expected[j])
+    assert near_copies.similar_classes(lists, none, 0.8).tolist() == expected.tolist()
+
+
 def test_shared_passages_are_found_with_their_places(spark):
     rng = random.Random(3)
     passage = words(rng, 70)
