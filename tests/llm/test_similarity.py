@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from sparsefit.llm import near_copies, passages, vector_search
 from tests.llm.rows import documents
 
@@ -108,6 +109,16 @@ def test_no_link_is_lost_among_many_unlike_versions(spark, monkeypatch, shingles
     assert {i for i, c in class_of.items() if c != i} <= {i for pair in linked for i in pair}
 
 
+def test_one_version_of_each_class_passes_the_near_copies_stage(spark):
+    rng = random.Random(10)
+    versions = versions_of_one_page(rng, 300)
+    rng.shuffle(versions)
+    docs = documents(spark, versions + [" ".join(words(rng, 20)) for _ in range(1000)])
+    later = {j for _, j in brute_force_links(versions)}
+    assert len(later) > 100
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == sorted({*range(1300)} - later)
+
+
 def test_a_band_gives_links_and_not_pairs(monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK_CELLS", 20_000)
     texts = versions_of_one_page(random.Random(9), 60)
