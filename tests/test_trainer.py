@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparsefit.operators import matrix, packed
 from sparsefit.operators.solver import merge_updates, solve_blocks
-from sparsefit.plans import datasets
+from sparsefit.plans import datasets, trainer
 from sparsefit.plans.fit import fit_elastic_net, fit_examples
 from sparsefit.plans.trainer import FitSettings, train
 from sparsefit.sources import derived
@@ -149,6 +149,18 @@ def test_products_are_summed_only_for_features_that_may_move(spark, monkeypatch)
     assert asked == [[True, False, False], [True, True, False]]
 
 
+@pytest.mark.parametrize("most, passes", [(1 << 25, 1), (1, 6)])
+def test_rounds_without_a_report_share_one_pass_over_the_rows(spark, monkeypatch, most, passes):
+    """Only where their products are too many for one task do the blocks' rounds need passes of their own."""
+    taken, summed = [], packed.residual_sums
+    monkeypatch.setattr(trainer, "MOST_PRODUCTS", most)
+    monkeypatch.setattr(packed, "residual_sums", lambda *given: taken.append(1) or summed(*given))
+    rows, settings = _made_up_rows(2), FitSettings(0, 0.02, 0.9, 4, 3, 6, 5, 0)
+    coefs = {r["feature_id"]: r["coef"] for r in train(spark, _examples(spark, rows), [settings]).coefficients.collect()}
+    assert coefs == pytest.approx({f: c for f, c in _plain_rounds(rows, settings)[0].items() if c}, abs=1e-11)
+    assert len(taken) == passes
+
+
 def test_identical_columns_need_sigma_equal_to_blocks(spark):
     rows = [(0, 1.0, {0: 1.0, 1: 1.0, 2: 1.0}), (1, 1.0, {0: 1.0, 1: 1.0, 2: 1.0})]
     res = train(spark, _examples(spark, rows), [FitSettings(0, 0.0, 1.0, 3, 1, 4, 0, 1)])
