@@ -25,6 +25,8 @@ PRE_TOKEN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Texts in which a space doesn't stand between two words, or that hold the space sign themselves.
 SPACE_RUNS = f"^$|^ | $|  |{SPACE}"
 KEPT_PRE_TOKENS = 500_000
+#: Text that is cut into words at once; the words take many times its memory.
+SLICE_BYTES = 6 << 20
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -65,9 +67,13 @@ class PieceCounts(dict):
             self.update((word, max(len(pieces), 1)) for word, pieces in zip(new, ids, strict=True))
         return sum(self[word] * n for word, n in frequencies.items())
 
-
     def totals(self, texts: pa.Array) -> np.ndarray:
-        """Number of pieces of each text. Where single spaces part the words, a whole column is cut at once."""
+        """Number of pieces of each text, a slice of the column at a time."""
+        rows = max(len(texts) * SLICE_BYTES // max(texts.nbytes, 1), 1)
+        return np.concatenate([np.empty(0, np.int64), *[self.slice_totals(texts[first:first + rows]) for first in range(0, len(texts), rows)]])
+
+    def slice_totals(self, texts: pa.Array) -> np.ndarray:
+        """Number of pieces of each text. Where single spaces part the words, the whole slice is cut at once."""
         words = pc.split_pattern(texts, " ")
         coded = words.flatten().dictionary_encode()
         distinct = [SPACE + word for word in coded.dictionary.to_pylist()]

@@ -27,6 +27,16 @@ def test_counts_of_whole_columns_equal_the_tokenizer(texts):
     assert COUNTS.totals(pa.array(texts, pa.string())).tolist() == [len(LIBRARY.encode(text)) for text in texts]
 
 
+def test_long_columns_are_cut_in_slices(monkeypatch):
+    """The words of a whole column would take many times its memory."""
+    sizes, cut = [], COUNTS.slice_totals
+    monkeypatch.setattr(token_counts, "SLICE_BYTES", 400)
+    monkeypatch.setattr(COUNTS, "slice_totals", lambda texts: sizes.append(texts.nbytes) or cut(texts), raising=False)
+    texts = ["some words", "", "more words of it "] * 40
+    assert COUNTS.totals(pa.array(texts)).tolist() == [len(LIBRARY.encode(text)) for text in texts]
+    assert len(sizes) > 3 and max(sizes) < 800
+
+
 def test_documents_come_back(spark):
     texts = [None, "", "a  b ", "long " * 20_000, "😀"]
     rows = {r["doc_id"]: r for r in piece_transducer.encode_documents(documents(spark, texts), MODEL).collect()}
