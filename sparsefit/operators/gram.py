@@ -1,9 +1,9 @@
 """``AᵀA`` and ``Aᵀb`` for narrow matrices, by partial products per partition.
 
-Cells are clustered by row, each partition turns its rows into dense chunks
-and adds ``XᵀX`` and ``Xᵀy`` with NumPy, and a final aggregate sums the d×d
-partial blocks.  Nothing is emitted per pair of cells, so the work is linear
-in the stored cells; only the d×d result reaches the driver.
+Each partition turns its rows into dense chunks, one after the other, and adds
+``XᵀX`` and ``Xᵀy`` with NumPy; a final aggregate sums the d×d partial blocks.
+Nothing is emitted per pair of cells, so the work is linear in the stored cells, and
+a task holds one chunk at a time. Only the d×d result reaches the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparsefit.operators.matrix import to_examples
+
 GRAM_SCHEMA = "j int, k int, v double"
 
 # Rows per dense chunk inside a partition, and the most cells one chunk may hold
@@ -26,32 +28,16 @@ CHUNK_CELLS = 4_000_000
 
 def _partial_products(width: int):
     def run(batches):
-        rows, feats, vals, labs = [], [], [], []
-        for b in batches:
-            rows.append(b.column("row_id").to_numpy())
-            feats.append(b.column("feature_id").to_numpy())
-            vals.append(b.column("value").to_numpy())
-            labs.append(b.column("label").to_numpy())
-        if not rows:
-            return
-        r, f = np.concatenate(rows), np.concatenate(feats).astype(np.int64)
-        v, y = np.concatenate(vals).astype(np.float64), np.concatenate(labs).astype(np.float64)
-        if r.size == 0:
-            return
-        order = np.argsort(r, kind="stable")
-        r, f, v, y = r[order], f[order], v[order], y[order]
-        uniq, local = np.unique(r, return_inverse=True)
-        first = np.searchsorted(r, uniq)
-        gram = np.zeros((width, width))
-        atb = np.zeros(width)
+        gram, atb = np.zeros((width, width)), np.zeros(width)
         step = max(1, min(CHUNK_ROWS, CHUNK_CELLS // max(1, width)))
-        for lo in range(0, uniq.size, step):
-            hi = min(lo + step, uniq.size)
-            sel = (local >= lo) & (local < hi)
-            x = np.zeros((hi - lo, width))
-            np.add.at(x, (local[sel] - lo, f[sel]), v[sel])
-            gram += x.T @ x
-            atb += x.T @ y[first[lo:hi]]
+        for batch in batches:
+            for first in range(0, batch.num_rows, step):
+                labels, indices, values = batch.slice(first, step).columns
+                x = np.zeros((len(labels), width))
+                rows = np.repeat(np.arange(len(labels)), indices.value_lengths().to_numpy())
+                np.add.at(x, (rows, indices.flatten().to_numpy()), values.flatten().to_numpy())
+                gram += x.T @ x
+                atb += x.T @ labels.to_numpy()
         jj, kk = np.meshgrid(np.arange(width), np.arange(width), indexing="ij")
         yield pa.record_batch({
             "j": pa.array(np.concatenate([jj.ravel(), np.arange(width)]).astype(np.int32)),
@@ -63,11 +49,8 @@ def _partial_products(width: int):
 
 def gram_matrix(entries: DataFrame, labels: DataFrame, width: int):
     """Return ``(AᵀA, Aᵀb, n)`` as NumPy arrays for feature ids ``0..width−1``."""
-    parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = (entries.join(labels.select("row_id", "label"), "row_id")
-                    .repartition(parts, "row_id")
-                    .select("row_id", "feature_id", "value", "label"))
-    partial = cells.mapInArrow(_partial_products(int(width)), GRAM_SCHEMA)
+    rows = to_examples(entries, labels).where("size(indices) > 0").select(F.col("label").cast("double"), "indices", "values")
+    partial = rows.mapInArrow(_partial_products(int(width)), GRAM_SCHEMA)
     total = partial.groupBy("j", "k").agg(F.sum("v").alias("v")).collect()
     gram = np.zeros((width, width))
     atb = np.zeros(width)

@@ -1,13 +1,15 @@
 """Training: exact rounds on a tiny problem, the embedding checks, and rounds against a plain dense version."""
 
 import hashlib
+import tracemalloc
 from fractions import Fraction as Fr
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sparsefit.operators import matrix, packed
+from sparsefit.operators import gram, matrix, packed
 from sparsefit.operators.solver import merge_updates, solve_blocks
 from sparsefit.plans import datasets, trainer
 from sparsefit.plans.fit import fit_elastic_net, fit_examples
@@ -233,3 +235,16 @@ def test_exact_ridge_matches_normal_equations(spark, small):
     n = len(lab)
     want = np.linalg.solve(a.T @ a / n + 0.01 * np.eye(32), a.T @ lab.label.to_numpy() / n)
     assert [got[j] for j in range(32)] == pytest.approx(list(want), rel=1e-9, abs=1e-12)
+
+
+def test_products_of_a_partition_hold_one_batch_at_a_time():
+    values = np.arange(32.0)
+    batch = pa.record_batch({"label": np.ones(5000), "indices": pa.array([list(range(32))] * 5000), "values": pa.array([values] * 5000)})
+    tracemalloc.start()
+    try:
+        found = [*gram._partial_products(32)(batch for _ in range(60))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found[0]["v"].to_numpy()[:1024] == pytest.approx(300_000 * np.outer(values, values).ravel())
+    assert peak < 20 * batch.nbytes
